@@ -19,11 +19,11 @@ ID = "customerID"
 LABEL = "Churn"
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
+def trim_strings(df: DataFrame, untouched=()) -> DataFrame:
     """Strip edge white space (Unicode spaces included) from every text column."""
     cols = [
         strip_ws(F.col(f"`{f.name}`")).alias(f.name)
-        if isinstance(f.dataType, StringType)
+        if isinstance(f.dataType, StringType) and f.name not in untouched
         else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ]
@@ -45,14 +45,15 @@ def encode_yes_no(col):
     return yes_no(strip_ws(col), ("No", "No phone service"))
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
+def clean_columns(df: DataFrame, untouched=()) -> DataFrame:
     """Row-wise cleaning: trim, parse charges, encode label and yes/no columns.
 
-    Works on any frame that has the export's columns (extra columns are kept
-    as they are); headers are stripped of surrounding white space first.
+    Works on any frame that has the export's columns; columns named in
+    ``untouched`` (request metadata, say) pass through unchanged.  Headers
+    are stripped of surrounding white space first.
     """
     df = df.toDF(*[c.strip() for c in df.columns])
-    df = trim_strings(df)
+    df = trim_strings(df, untouched)
     updates = {}
     if "TotalCharges" in df.columns:
         tc = F.col("TotalCharges")
