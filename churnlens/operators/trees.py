@@ -150,7 +150,12 @@ class TreeEnsemble:
         def margin_udf(frame: pd.DataFrame) -> pd.Series:
             return pd.Series(kernel(frame.to_numpy(dtype=np.float64, na_value=np.nan)))
 
-        return margin_udf(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]))
+        # Declared non-deterministic so that Catalyst never copies the call
+        # into a pushed-down filter or a collapsed projection: the batch
+        # kernel then runs exactly once per row, and the optimizer does not
+        # reason over the whole feature expression tree inside predicates.
+        return margin_udf.asNondeterministic()(
+            F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]))
 
     def probability(self, feature_cols: list[str] | None = None) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(feature_cols)))
@@ -204,7 +209,8 @@ class TreeEnsemble:
             phi = kernel(x)
             return pd.Series(list(phi))
 
-        return shap_udf(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]))
+        return shap_udf.asNondeterministic()(
+            F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in names]))
 
 
 def margin_kernel(arrays: dict[str, list], depth: int):

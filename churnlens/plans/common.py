@@ -49,3 +49,9 @@ def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored_features(spark, root, labelled=True).select(
         "p", F.col("Churn").alias("y")
     )
+
+
+def engineered(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned subscribers with every engineered feature and the source columns."""
+    clean = cleaned(spark, root)
+    return fit_features(clean).engineered(clean)
