@@ -30,13 +30,15 @@ def trim_strings(df: DataFrame, untouched=()) -> DataFrame:
     return df.select(*cols)
 
 
-def coerce_total_charges(col=F.col("TotalCharges")):
+def coerce_total_charges(col=None):
     """TotalCharges text to a double: trimmed decimal text parses, the rest is 0."""
+    col = F.col("TotalCharges") if col is None else col
     return F.coalesce(decimal_text_to_double(strip_ws(col)), F.lit(0.0))
 
 
-def encode_label(col=F.col("Churn")):
+def encode_label(col=None):
     """Trimmed 'Yes' -> 1, 'No' -> 0, anything else -> null."""
+    col = F.col(LABEL) if col is None else col
     return yes_no(strip_ws(col))
 
 
