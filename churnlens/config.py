@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Decision threshold for flagging a customer as likely to churn.
 THRESHOLD = 0.45
@@ -34,46 +33,34 @@ SEGMENTS = 4
 KMEANS_STARTS = 10
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors where jobs write their tables.
+def shared_root(spark: SparkSession) -> str:
+    """Folder shared by the driver and all executors, the same in every session.
 
-    It is the session's checkpoint directory, as set by the cluster
-    (``spark.checkpoint.dir``) or by ``SparkContext.setCheckpointDir``.
-    Jobs never fall back to a machine-local folder.
+    The cluster names it in ``spark.checkpoint.dir``; without that setting the
+    session's warehouse folder is used.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) before running churnlens jobs"
-        )
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the shared folder."""
-    return f"{shared_dir(spark)}/churnlens/{name}"
-
-
-def new_run_id() -> str:
-    """A fresh identifier for one job run."""
-    return uuid.uuid4().hex
+    """Location of a named output table: every session replaces the same one."""
+    return f"{shared_root(spark)}/churnlens/{name}"
 
 
 def join_path(root: str, name: str) -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"
+    return f"{root.rstrip('/')}/{name}"
 
 
-def materialize(df):
-    """Cut the lineage of a frame that several later steps read.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several later steps read, and read it back.
 
-    With a shared checkpoint folder the rows are checkpointed there (eagerly,
-    reliably: a lost executor does not force recomputation).  Without one the
-    frame is returned as it is and is recomputed by each reader.
+    The rows go to a new folder under the shared root, so a lost executor
+    costs a re-read and not a recomputation, and later steps read only the
+    columns they use.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    base = spark.sparkContext.getCheckpointDir() or f"{shared_root(spark)}/churnlens/intermediate"
+    path = f"{base}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
