@@ -13,7 +13,7 @@ The join works in the metric space of the Jaccard distance.
 * A large region first measures the distance of every document to one pivot
   document.  What it links to the pivot is one group already.  As long as
   several groups are left, the region goes on with another pivot; then
-  documents of different groups are compared if their distances to the last
+  documents of different groups are compared if their distances to each
   pivot differ by no more than the radius.
 
 Equal sets count as one node throughout, and nodes that are linked already
@@ -38,9 +38,14 @@ from churnlens.llm.texts import map_texts
 from churnlens.llm.wordhash import run_hashes
 
 WORDS = 5
+#: Largest Jaccard distance of a link.
+RADIUS = 0.25
 #: Share of the documents from which a shingle counts as common.  There can be
-#: no more than (mean shingles of a document) / COMMON such shingles.
-COMMON = 0.001
+#: no more than (mean shingles of a document) / COMMON such shingles.  Which
+#: ones are found only matters for speed.
+COMMON = 0.0001
+#: Bytes of text in which common shingles are looked for at once.
+COUNTED_BYTES = 24 << 20
 #: Documents of a region that are compared with each other at once.
 SMALL_REGION = 64
 #: Pivot documents tried in a large region before its remaining groups are compared.
@@ -85,10 +90,10 @@ def may_link(a: bytes, b: bytes, total: int) -> bool:
 
 
 def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
-    """Shingles that at least a share ``COMMON`` of all documents hold, sorted.
+    """Shingles that about a share ``COMMON`` of all documents or more hold, sorted.
 
     Such a shingle is at least as dense in some slice of the table, so each
-    slice only reports what is dense in it.
+    slice only reports what is dense in it and occurs there more than once.
     """
 
     def dense(texts: list[str | None]) -> list[list[bytes]]:
@@ -97,7 +102,7 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
         found = np.stack([shingles[often].view(np.int64), count[often]], axis=1).tobytes() if often.any() else b""
         return [[found] + [b""] * (len(texts) - 1)]
 
-    packed = map_texts(docs, lambda: dense, T.StructType([T.StructField("found", T.BinaryType())]), text, ()).where("length(found) > 0")
+    packed = map_texts(docs, lambda: dense, T.StructType([T.StructField("found", T.BinaryType())]), text, (), limit=COUNTED_BYTES).where("length(found) > 0")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,16 +216,23 @@ class _Judge:
             own.insert(keys)
             known = self.docs.sparkSession.sparkContext.broadcast(own.table)
 
-        def build(texts: list[str | None]) -> list[list]:
-            sets = [shingle_set(t) for t in texts]
-            nodes = [node_of(s) for s in sets]
-            if known:
-                found = CuckooFilter(known.value).contains(np.array([x or 0 for x in nodes], dtype=np.int64))
-                nodes = [x if hit else None for x, hit in zip(nodes, found, strict=True)]
-            return [nodes, [s.tobytes() if x is not None else None for s, x in zip(sets, nodes, strict=True)]]
+        def make():
+            done: set[int] = set()  # a task gives each set once; copies from several tasks are harmless
 
-        built = map_texts(self.docs, lambda: build, SET, self.text, ()).where("node IS NOT NULL")
-        return materialize(built.groupBy("node").agg(F.first("shingles").alias("shingles")))
+            def build(texts: list[str | None]) -> list[list]:
+                nodes, sets = [None] * len(texts), [None] * len(texts)
+                for i, text in enumerate(texts):
+                    own = shingle_set(text)
+                    node = node_of(own)
+                    if node is None or node in done or known and not CuckooFilter(known.value).contains(np.array([node]))[0]:
+                        continue
+                    done.add(node)
+                    nodes[i], sets[i] = node, own.tobytes()
+                return [nodes, sets]
+
+            return build
+
+        return materialize(map_texts(self.docs, make, SET, self.text, ()).where("node IS NOT NULL"))
 
     @staticmethod
     def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,7 +252,7 @@ class _Judge:
 
         side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}"))
         joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb")
-        return materialize(joined.mapInArrow(compare, "a long, b long, d double, linked boolean"))
+        return materialize(joined.mapInArrow(compare, "a long, b long, d double, linked boolean").distinct())
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -261,16 +273,18 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     linked with nothing.  A null key is smaller than any other.
     """
     common = common_shingles(docs, text)
-    signed = materialize(sign_documents(docs, common, text, key))
+    signing = sign_documents(docs, common, text, key)
+    signed = materialize(signing.drop("rare"))
     nodes = materialize(signed.where("node IS NOT NULL").groupBy("node").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(F.struct(F.col("id").isNotNull().alias("known"), "id")).alias("least")))
     judge = _Judge(docs, text, nodes)
 
-    regions = _region_rows(signed, "rare").repartition("s").sortWithinPartitions("s")
+    # Signed once more: cheaper than to store the rare pivots, which take more room than the texts.
+    regions = _region_rows(signing, "rare").repartition("s").sortWithinPartitions("s")
     compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long"))
     near = judge.possible(compared.where("large_n = 0").select("a", "b").distinct())
-    large = materialize(compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node")).unionByName(
-        _region_rows(signed, "common").select("s", "node")).distinct())
+    large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"))
+    large = materialize(large.unionByName(_region_rows(signed, "common")).distinct())
 
     ends = large.groupBy("s").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     sets = judge.sets(near.unionByName(large.join(ends, "s").select(F.col("node").alias("a"), F.col("low").alias("b"))))
@@ -279,22 +293,35 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = judge.measure(first, sets).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
     labels = materialize(connected_components(links))
 
+    # Where copies differ from each other more than from their common source,
+    # the source is the document in most of the large regions.
+    large = materialize(large.join(large.groupBy("node").agg(F.count(F.lit(1)).alias("central")), "node"))
+    apart: list[str] = []  # columns with the distance to each pivot so far
     for turn in range(PIVOT_ROUNDS):
         rows = _labelled(large, labels, "node")
-        open_ = rows.groupBy("s").agg(F.min("node_label").alias("x"), F.max("node_label").alias("y"), F.max_by("node", "node_label").alias("late"), F.min_by("node", "node_label").alias("early")).where("x < y")
-        large = materialize(large.select("s", "node").join(open_.select("s", F.col("late" if turn % 2 else "early").alias("pivot")), "s"))
+        free = F.col(apart[-1]) > RADIUS if apart else F.lit(True)
+        open_ = rows.groupBy("s").agg(F.min("node_label").alias("x"), F.max("node_label").alias("y"),
+                                      F.max_by("node", F.struct(free, "central", "node")).alias("pivot")).where("x < y")
+        large = materialize(large.join(open_.select("s", "pivot"), "s"))
         if large.isEmpty():
             break
         spokes = judge.measure(large.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets)
         links = links.unionByName(spokes.where("linked").select(F.col("a").alias("u"), F.col("b").alias("v")))
         labels = materialize(connected_components(links))
-        large = large.join(spokes.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "d"), ["node", "pivot"], "left").fillna(0.0, ["d"])
-        large = materialize(large.select("s", "node", "d"))
+        apart.append(f"d{turn}")
+        measured = spokes.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.col("d").alias(apart[-1]))
+        large = materialize(large.join(measured, ["node", "pivot"], "left").fillna(0.0, apart[-1:]).drop("pivot"))
 
-    if "d" in large.columns and not large.isEmpty():
+    if not large.isEmpty():
         rows = _labelled(large, labels, "node")
-        x, y = (rows.select("s", F.col("node").alias(c), F.col("d").alias(f"d{c}"), F.col("node_label").alias(f"l{c}")) for c in "ab")
-        across = x.join(y, "s").where("la < lb AND abs(da - db) <= 0.25 + 1e-9").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        some = rows.groupBy("s").agg(F.min("node_label").alias("x"), F.max("node_label").alias("y")).where("x < y").select("s")
+        open_rows = rows.join(some, "s")
+        listed = open_rows.groupBy("node").agg(F.collect_set("s").alias("regions"))
+        x, y = (open_rows.join(listed, "node").select("s", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "node_label", "regions", *apart)]) for side in "ab")
+        within = [f"abs({d}_a - {d}_b) <= {RADIUS} + 1e-9" for d in apart]
+        fits = " AND ".join(["node_label_a < node_label_b", "4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)", *within,
+                             "s = array_min(array_intersect(regions_a, regions_b))"])  # each pair in one region only
+        across = x.join(y, "s").where(fits).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
         near = near.unionByName(judge.possible(across))
     rest = judge.measure(_between_groups(near, labels).distinct(), sets)
     links = links.unionByName(rest.where("linked").select(F.col("a").alias("u"), F.col("b").alias("v")))

@@ -33,13 +33,14 @@ def map_texts(
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
     beside: Sequence[str] = (),
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Return the columns ``keep`` and the new ``fields``, one row per input row.
 
     ``make`` runs once in each task and returns the text function, which takes
     a list of texts (None where null), with a list for each further column in
-    ``beside``, and returns one sequence of values per field.  Only the columns
-    named travel to Python.
+    ``beside``, and returns one sequence of values per field.  It gets about
+    ``limit`` bytes of text at a time.  Only the columns named travel to Python.
     """
     last = len(keep)
     source = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias("_text"), *[F.col(f"`{c}`") for c in beside])
@@ -49,7 +50,7 @@ def map_texts(
         apply = make()
         types = None
         for batch in batches:
-            for part in slices(batch, last):
+            for part in slices(batch, last, limit):
                 new = apply(*[c.to_pylist() for c in part.columns[last:]])
                 types = types or [arrow_type(f.dataType) for f in fields.fields]
                 columns = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(new, types, strict=True)]
