@@ -14,9 +14,9 @@ _EDGE_WS = rf"^{_WS}+|{_WS}+$"
 
 # A decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent, e.g. 12.5, -780, 1e3.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A plain decimal number as sent in a JSON string: no exponent.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,6 +28,18 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(_col(col), _EDGE_WS, "")
 
 
+def whole_json(col: Column | str) -> Column:
+    """The text as VARIANT if all of it is one JSON value, else null.
+
+    ``try_parse_json`` ignores what follows the first value, so the text is
+    parsed as the first of two elements of a list: the second is only found
+    behind it when nothing else stands between.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(col), F.lit(',"end of text"]')))
+    complete = (F.try_variant_get(pair, "$[1]", "string") == "end of text") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def is_decimal_text(col: Column | str, pattern: str = DECIMAL_PATTERN) -> Column:
     """True when the text is a decimal number (null stays null)."""
     return _col(col).rlike(pattern)

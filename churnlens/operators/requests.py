@@ -1,11 +1,11 @@
 """Scoring requests: one row per request, typed fields, validation, defaults.
 
-Bodies are parsed once into Spark's VARIANT type (``try_parse_json``), which
+Bodies are parsed once into Spark's VARIANT type (``whole_json``), which
 keeps each JSON value's own type.  Field checks read that type with
 ``schema_of_variant``, so a number sent as ``12`` and as ``"12"`` are told
 apart without any Python.  Everything here is per-row projection except the
-redelivery merge, a hash aggregate on ``request_id`` with map-side partial
-``min``.
+redelivery merge, an aggregate on ``request_id`` that combines before the
+shuffle.  A body that repeats a key is not accepted as JSON.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.text import PLAIN_DECIMAL_PATTERN
+from churnlens.functions.text import PLAIN_DECIMAL_PATTERN, whole_json
 from churnlens.schema import (
     OPTIONAL_DEFAULTS,
     OPTIONAL_TEXT,
@@ -24,7 +24,6 @@ from churnlens.schema import (
 )
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_INTEGRAL_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
 def first_delivery(requests: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _type(v: Column, name: str) -> Column:
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed body), ``parse_ok`` (the body is a JSON object) and
     ``_t_<field>``, the JSON type of each request field, computed once per row."""
-    df = requests.withColumn("_v", F.try_parse_json(F.col("body")))
+    df = requests.withColumn("_v", whole_json("body"))
     ok = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     types = {f"_t_{f}": F.schema_of_variant(_field(F.col("_v"), f)) for f in REQUEST_FIELDS}
     return df.withColumns({"parse_ok": ok, **types})
@@ -78,9 +77,9 @@ def text_value(v: Column, name: str) -> Column:
 
 
 def senior_value(v: Column) -> Column:
-    """A JSON number without fractional part, as an int; else null."""
-    t = _type(v, "SeniorCitizen")
-    return F.when(t.rlike(_INTEGRAL_TYPE), F.try_variant_get(v, "$.SeniorCitizen", "int"))
+    """A JSON number without fractional part, however written, as a double; else null."""
+    number = F.when(_type(v, "SeniorCitizen").rlike(_NUMBER_TYPE), F.try_variant_get(v, "$.SeniorCitizen", "double"))
+    return F.when(number == F.rint(number), number)
 
 
 def typed_fields(parsed: DataFrame) -> dict[str, Column]:
@@ -92,7 +91,7 @@ def typed_fields(parsed: DataFrame) -> dict[str, Column]:
         if f in REQUIRED_NUMBERS:
             c = number_value(v, f)
         elif f == "SeniorCitizen":
-            c = senior_value(v)
+            c = senior_value(v).try_cast("int")
         else:
             c = text_value(v, f)
         cols[f] = F.when(ok, c)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from churnlens.schema import YES_NO_COLUMNS
 from churnlens.sources.stages import write_stage
 from churnlens.sources.tables import read_subscribers
 
+log = logging.getLogger(__name__)
+
 
 def trim_strings(spark: SparkSession, root: str) -> DataFrame:
     """Every text value of the export without edge white space; numbers as they are."""
@@ -47,10 +51,14 @@ def clean_customers(spark: SparkSession, root: str, output: str | None = None) -
     The table replaces any earlier one at ``output`` (default: the
     ``clean_customers`` table under the session's shared folder).  The
     returned frame reads the written table, so later steps start from the
-    materialised rows rather than recomputing the cleaning.
+    materialised rows rather than recomputing the cleaning.  The run's
+    ``quality_summary`` figures are logged and written beside the table.
     """
     path = output or config.output_path(spark, "stages/clean_customers")
-    return write_stage(cleaned(spark, root), path)
+    table = write_stage(cleaned(spark, root), path)
+    report = write_stage(ops.quality_summary(read_subscribers(spark, root), table), f"{path}_quality")
+    log.info("cleaned subscribers: %s", report.first().asDict())
+    return table
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:

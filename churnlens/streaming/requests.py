@@ -1,24 +1,22 @@
-"""Streaming request jobs: dedupe and score requests as files land.
+"""Streaming request jobs: dedupe, score and report requests as files land.
 
-Both jobs read a folder of request files with ``readStream`` and process each
-micro-batch with ``foreachBatch``:
-
-* rows are reduced to one per request_id within the batch (earliest
-  received_at first);
-* request_ids already present in the sink tables are dropped with a
-  left-anti join, so a redelivery arriving any time later is ignored and a
-  micro-batch replayed after a crash writes nothing twice;
-* results are appended to Parquet sink tables.
+Each micro-batch writes what it found to a folder of its own, named by the
+batch id, which a replay after a crash replaces.  The result tables are built
+from these folders: of all deliveries of a request, the one received first
+counts.  So neither the order in which files arrive nor the cut into batches
+matters, and no batch reads the history.
 
 Progress lives in the checkpoint folder, so a restart resumes from the last
-committed batch.  The anti-join reads only the sinks' request_id column.
+committed batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from churnlens.functions.tiers import churn_percent, risk_tier
 from churnlens.operators import requests as rq
@@ -26,88 +24,78 @@ from churnlens.operators.cleaning import clean_columns
 from churnlens.operators.features import FeatureModel, align
 from churnlens.operators.trees import TreeEnsemble
 from churnlens.schema import FEATURES, SCORE_REQUESTS
+from churnlens.sources.stages import write_stage
 
 META = ["request_id", "customer_id", "received_at", "sent_at", "channel"]
-
-SCORED = StructType([
-    StructField("request_id", LongType()),
-    StructField("customer_id", StringType()),
+SCORES = ["churn_score", "churn_percent", "risk_tier"]
+JUDGED = StructType([
+    *SCORE_REQUESTS.fields,
+    StructField("reasons", ArrayType(StringType())),
     StructField("churn_score", DoubleType()),
     StructField("churn_percent", StringType()),
     StructField("risk_tier", StringType()),
 ])
-QUARANTINE = StructType(
-    [f for f in SCORE_REQUESTS.fields] + [StructField("reasons", ArrayType(StringType()))]
-)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty Parquet table at ``path`` when none exists yet."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+def _deliveries(spark: SparkSession, source: str, folder: str, checkpoint: str, schema: StructType,
+                work: Callable[[DataFrame], DataFrame], files_per_batch: int | None) -> DataFrame:
+    """Run ``work`` on the new files in ``source``; return the first delivery of every request so far."""
+    reader = spark.readStream.schema(SCORE_REQUESTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        work(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-def _seen(spark: SparkSession, *tables: tuple[str, StructType]) -> DataFrame:
-    ids = [spark.read.schema(schema).parquet(path).select("request_id") for path, schema in tables]
-    out = ids[0]
-    for other in ids[1:]:
-        out = out.unionByName(other)
-    return out
+    query = (reader.parquet(source).writeStream.foreachBatch(process)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/batch=-1")  # there may be no batch yet
+    return rq.first_delivery(spark.read.schema(schema).parquet(folder).select(*schema.names))
 
 
-def _source(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(SCORE_REQUESTS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+def judged_requests(spark: SparkSession, source: str, model: TreeEnsemble, features: FeatureModel,
+                    output: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Validate and score the requests in ``source``: one row per request, with reasons or scores."""
 
+    def work(batch: DataFrame) -> DataFrame:
+        validated = rq.validate_records(batch)
+        feats = align(features.engineered(clean_columns(rq.apply_defaults(validated), untouched=META)), FEATURES, META)
+        scored = feats.withColumn("p", model.probability()).select(
+            "request_id", F.round("p", 4).alias("churn_score"), churn_percent(F.col("p")).alias("churn_percent"),
+            risk_tier(F.col("p")).alias("risk_tier"))
+        return validated.select(*SCORE_REQUESTS.names, "reasons").join(scored, "request_id", "left").select(*JUDGED.names)
 
-def _run(stream: DataFrame, process, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _deliveries(spark, source, f"{output}/judged", checkpoint, JUDGED, work, files_per_batch)
 
 
 def stream_scores(spark: SparkSession, source: str, model: TreeEnsemble, features: FeatureModel,
-                  output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                  output: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Score requests from the files in ``source`` until none are left.
 
     Accepted requests go to ``<output>/scored`` and rejected ones, with their
-    reasons, to ``<output>/quarantine``; each request_id is written once.
-    Returns the scored table.
+    reasons, to ``<output>/quarantine``.  Returns the scored table.
     """
-    scored_path, quarantine_path = f"{output}/scored", f"{output}/quarantine"
-    _ensure_table(spark, scored_path, SCORED)
-    _ensure_table(spark, quarantine_path, QUARANTINE)
-    margin = model.probability()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _seen(spark, (scored_path, SCORED), (quarantine_path, QUARANTINE))
-        fresh = rq.first_delivery(batch).join(seen, "request_id", "left_anti")
-        validated = rq.validate_records(fresh).persist()
-        try:
-            rejected = validated.select(*[f.name for f in SCORE_REQUESTS.fields], "reasons", "valid")
-            rejected.where(~F.col("valid")).drop("valid").write.mode("append").parquet(quarantine_path)
-            accepted = rq.apply_defaults(validated)
-            feats = align(features.engineered(clean_columns(accepted, untouched=META)), FEATURES, META)
-            out = feats.withColumn("p", margin).select(
-                "request_id", "customer_id", F.round("p", 4).alias("churn_score"),
-                churn_percent(F.col("p")).alias("churn_percent"), risk_tier(F.col("p")).alias("risk_tier"))
-            out.write.mode("append").parquet(scored_path)
-        finally:
-            validated.unpersist()
-
-    _run(_source(spark, source, files_per_batch), process, checkpoint)
-    return spark.read.schema(SCORED).parquet(scored_path)
+    judged = judged_requests(spark, source, model, features, output, checkpoint, files_per_batch)
+    write_stage(judged.where(F.size("reasons") > 0).drop(*SCORES), f"{output}/quarantine")
+    return write_stage(judged.where(F.size("reasons") == 0).select("request_id", "customer_id", *SCORES), f"{output}/scored")
 
 
 def stream_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Reduce landed request files to one row per request_id (the first delivery)."""
-    _ensure_table(spark, output, SCORE_REQUESTS)
+    first = _deliveries(spark, source, f"{output}/deliveries", checkpoint, SCORE_REQUESTS, rq.first_delivery, files_per_batch)
+    return write_stage(first.select(*SCORE_REQUESTS.names), f"{output}/requests")
+
+
+def latest_scores(judged: DataFrame) -> DataFrame:
+    """Each customer's accepted request with the latest event time, then arrival, then id."""
+    rows = judged.where((F.size("reasons") == 0) & F.col("customer_id").isNotNull()).withColumn("event_time", rq.event_time())
+    last = F.max_by(F.struct("request_id", "event_time", "churn_score", "risk_tier"), F.struct("event_time", "received_at", "request_id"))
+    return rows.groupBy("customer_id").agg(last.alias("last")).select("customer_id", "last.*")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _seen(spark, (output, SCORE_REQUESTS))
-        fresh = rq.first_delivery(batch).join(seen, "request_id", "left_anti")
-        fresh.select(*[f.name for f in SCORE_REQUESTS.fields]).write.mode("append").parquet(output)
 
-    _run(_source(spark, source, files_per_batch), process, checkpoint)
-    return spark.read.schema(SCORE_REQUESTS).parquet(output)
+def tier_counts(judged: DataFrame) -> DataFrame:
+    """Accepted requests per UTC hour of event time and risk tier."""
+    hour = F.timestamp_micros((F.floor(F.unix_micros(rq.event_time()) / 3_600_000_000) * 3_600_000_000).cast("long"))
+    return judged.where(F.size("reasons") == 0).groupBy(hour.alias("window_start"), "risk_tier").agg(F.count(F.lit(1)).alias("requests"))

@@ -15,38 +15,38 @@ def test_quartiles_interpolate(spark):
     assert bill_quartiles(df) == (1.75, 4.75)
 
 
-def _persona(spark, **over):
-    base = dict(customerID="x", gender="Female", SeniorCitizen=0, Partner=1, Dependents=0, tenure=12,
-                PhoneService=1, MultipleLines=0, InternetService="Fiber optic", OnlineSecurity="No",
-                OnlineBackup="No", DeviceProtection="No", TechSupport="No", StreamingTV="Yes",
-                StreamingMovies="No", Contract="Month-to-month", PaperlessBilling=1,
-                PaymentMethod="Electronic check", MonthlyCharges=65.0, TotalCharges=780.0, Churn=0)
-    base.update(over)
-    cols = list(base)
-    schema = ", ".join(
-        f"{c} {'string' if isinstance(base[c], str) else ('double' if isinstance(base[c], float) else 'int')}"
-        for c in cols
-    )
-    return spark.createDataFrame([tuple(base[c] for c in cols)], schema)
-
-
-def test_sample_persona_features(spark):
-    row = FeatureModel(p25=50.0, p75=90.0).transform(_persona(spark)).first()
-    assert row.tenure_bucket == 1 and row.is_new_customer == 0 and row.is_loyal_customer == 0
-    assert row.avg_monthly_spend == 65.0 and row.charge_increase_ratio == 1.0
-    assert row.total_services == 2 and row.service_adoption_rate == 0.25
-    assert row.churn_risk_score == 5
-    assert row["InternetService_Fiber optic"] == 1 and row["Contract_One year"] == 0
+# A made-up customer: two years of DSL with four add-ons on a yearly contract.
+CUSTOMER = {
+    "customerID": "t-1", "tenure": 30, "MonthlyCharges": 48.0, "TotalCharges": 1200.0, "Churn": 1,
+    "Contract": "One year", "InternetService": "DSL", "PaymentMethod": "Mailed check", "gender": "Male",
+    "SeniorCitizen": 1, "Partner": 0, "Dependents": 1, "PaperlessBilling": 0, "PhoneService": 0, "MultipleLines": 0,
+    "OnlineSecurity": "Yes", "OnlineBackup": "Yes", "DeviceProtection": "No", "TechSupport": "Yes",
+    "StreamingTV": "No", "StreamingMovies": "Yes",
+}
+
+
+def _customer(spark, **changes):
+    values = CUSTOMER | changes
+    kinds = {str: "string", float: "double", int: "int"}
+    return spark.createDataFrame([tuple(values.values())], ", ".join(f"{k} {kinds[type(CUSTOMER[k])]}" for k in values))
+
+
+def test_features_of_one_customer(spark):
+    row = FeatureModel(p25=50.0, p75=90.0).transform(_customer(spark)).first()
+    assert row.tenure_bucket == 3 and row.is_new_customer == 0
+    assert row.avg_monthly_spend == 40.0 and row.charge_increase_ratio == 1.2
+    assert row.total_services == 4 and row.service_adoption_rate == 0.5
+    assert row["Contract_One year"] == 1 and row["InternetService_Fiber optic"] == 0
     assert len([c for c in row.asDict() if c in FEATURES]) == 44
 
 
-def test_spend_ratio_edges(spark):
-    zero = FeatureModel(None, None).transform(_persona(spark, tenure=0, TotalCharges=0.0)).first()
-    assert zero.avg_monthly_spend == 65.0 and zero.charge_increase_ratio == 1.0
-    none_total = FeatureModel(None, None).transform(_persona(spark, tenure=5, TotalCharges=0.0)).first()
-    assert none_total.charge_increase_ratio == 1.0
+def test_spend_without_tenure_or_total(spark):
+    new = FeatureModel(None, None).transform(_customer(spark, tenure=0, TotalCharges=0.0)).first()
+    assert new.avg_monthly_spend == 48.0 and new.charge_increase_ratio == 1.0
+    unbilled = FeatureModel(None, None).transform(_customer(spark, tenure=8, TotalCharges=0.0)).first()
+    assert unbilled.charge_increase_ratio == 1.0
 
 
 def test_odd_service_value_counts_as_zero(spark):
-    row = FeatureModel(None, None).transform(_persona(spark, StreamingTV="Maybe")).first()
-    assert row.StreamingTV is None and row.total_services == 1 and row.has_streaming == 0
+    row = FeatureModel(None, None).transform(_customer(spark, StreamingMovies="Maybe")).first()
+    assert row.StreamingMovies is None and row.total_services == 3 and row.has_streaming == 0

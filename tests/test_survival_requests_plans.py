@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import requests as rq
 from churnlens.operators import retention as rt
-from churnlens.operators.survival import HazardModel, baseline_hazard, kaplan_meier
+from churnlens.operators.survival import HazardModel, baseline_hazard, kaplan_meier, median_survival
 from churnlens.schema import PLAN_REPLIES, SCORE_REQUESTS
 
 
@@ -32,8 +32,9 @@ def _requests(spark, bodies):
     return df.withColumn("received_at", F.current_timestamp())
 
 
-GOOD = {"tenure": 12, "MonthlyCharges": 65.0, "TotalCharges": "780.0", "Contract": "Month-to-month",
-        "PaymentMethod": "Electronic check", "InternetService": "Fiber optic"}
+# A made-up valid request with all required fields and no other.
+GOOD = {"tenure": 41, "MonthlyCharges": 23.5, "TotalCharges": "963.5", "Contract": "Two year",
+        "PaymentMethod": "Mailed check", "InternetService": "No"}
 
 
 def test_validation_reasons(spark):
@@ -47,6 +48,10 @@ def test_validation_reasons(spark):
         "{'tenure': 1}",
         "",
         json.dumps([1, 2]),
+        json.dumps(GOOD) + " trailing words",
+        json.dumps(GOOD) + "," + json.dumps(GOOD),
+        " " + json.dumps({**GOOD, "SeniorCitizen": 1}).replace(": 1}", ": 1e0}") + "\n",
+        json.dumps({**GOOD, "SeniorCitizen": 3_000_000_000, "tenure": "12\n"}),
     ]
     out = {r.request_id: r for r in rq.validate_records(_requests(spark, bodies)).collect()}
     assert out[0].valid and out[0].reasons == []
@@ -55,13 +60,15 @@ def test_validation_reasons(spark):
     assert out[2].reasons == ["range:tenure"]
     assert out[3].reasons == ["type:MonthlyCharges", "type:SeniorCitizen", "type:gender"]
     assert out[4].reasons == ["range:SeniorCitizen", "type:Partner"]
-    assert [out[i].reasons for i in (5, 6, 7)] == [["not_json"]] * 3
+    assert [out[i].reasons for i in (5, 6, 7, 8, 9)] == [["not_json"]] * 5
+    assert out[10].reasons == []
+    assert out[11].reasons == ["range:SeniorCitizen", "type:tenure"]
 
 
 def test_defaults_and_typed_fields(spark):
     bodies = [json.dumps({**GOOD, "gender": " female", "SeniorCitizen": 1})]
     rec = rq.apply_defaults(rq.validate_records(_requests(spark, bodies))).first()
-    assert rec.TotalCharges == 780.0 and rec.tenure == 12.0
+    assert rec.TotalCharges == 963.5 and rec.tenure == 41.0
     assert rec.gender == " female" and rec.SeniorCitizen == 1
     assert rec.PhoneService == "Yes" and rec.PaperlessBilling == "Yes" and rec.Partner == "No"
 
@@ -72,12 +79,18 @@ def test_parse_replies_and_rule_plans(spark):
     # Made-up generator replies for the test, valid and broken.
     replies = [json.dumps(plan), "```json\n" + json.dumps(plan) + "\n```", json.dumps({**plan, "actions": []}),
                json.dumps({k: v for k, v in plan.items() if k != "summary"}), None, "  " + json.dumps(plan) + "\n",
-               json.dumps({**plan, "actions": [{"type": "x"}]}), json.dumps([plan])]
+               json.dumps({**plan, "actions": [{"type": "x"}]}), json.dumps([plan]),
+               json.dumps(plan) + " Let me know!", json.dumps(plan) + "]", json.dumps(plan) * 2]
     rows = [(i, 1, "c", i + 1, None, r, None if r else "timeout") for i, r in enumerate(replies)]
     df = spark.createDataFrame(rows, PLAN_REPLIES).withColumn("requested_at", F.current_timestamp())
     got = {r.reply_id: r for r in rt.parse_replies(df).collect()}
-    assert [got[i].accepted for i in range(8)] == [True, False, False, False, False, True, False, False]
+    assert [got[i].accepted for i in range(11)] == [True, False, False, False, False, True, *[False] * 5]
     assert got[0].actions[0].type == "discount" and got[0].summary == "x"
     edge = spark.createDataFrame([("Month-to-month", 70.0), (None, None), ("Two year", 70.01)], "c string, b double")
     types = [[a.type for a in r[0]] for r in edge.select(rt.rule_actions(F.col("c"), F.col("b"))).collect()]
     assert types == [["discount", "outreach"], ["discount", "outreach"], ["loyalty", "outreach"]]
+
+
+def test_median_is_reached_at_exactly_one_half(spark):
+    thirty = spark.createDataFrame([(month, 1) for month in range(1, 31)], "tenure int, event int")
+    assert median_survival(kaplan_meier(thirty)).first()[0] == 15
