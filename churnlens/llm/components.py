@@ -21,6 +21,13 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node points at one root only."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR up = 1 AND down = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (u, v: longs) with the smallest node it reaches: node, label.
 
@@ -30,11 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is ever gathered in one place.
     """
     edges = materialize(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    last = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == last or not state[0]:
-            break
-        last, edges = state, materialize(_to_smallest(_to_smallest(edges, True), False))
+    while not _is_settled(edges):
+        edges = materialize(_to_smallest(_to_smallest(edges, True), False))
     roots = edges.select(F.col("v").alias("node")).distinct().withColumn("label", F.col("node"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(roots)

@@ -49,7 +49,7 @@ COUNTED_BYTES = 24 << 20
 #: Documents of a region that are compared with each other at once.
 SMALL_REGION = 64
 #: Pivot documents tried in a large region before its remaining groups are compared.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 1
 #: Shingles of a text that are hashed at once.
 PIECE = 100_000
 #: Node filters up to this many keys are sent to the executors; beyond it all sets are kept.
@@ -291,7 +291,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     # One partner each first: most documents of a group are then linked, and few pairs are left.
     first = near.groupBy("a").agg(F.min("b").alias("b")).unionByName(near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")).distinct()
     links = judge.measure(first, sets).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
-    labels = materialize(connected_components(links))
+    labels = links.select(F.col("u").alias("node"), F.col("v").alias("label")).limit(0)  # no groups yet
 
     # Where copies differ from each other more than from their common source,
     # the source is the document in most of the large regions.
