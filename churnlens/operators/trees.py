@@ -139,7 +139,7 @@ class TreeEnsemble:
         Spark SQL can express the walk (nested CASE per tree, or array
         higher-order functions), but the nested CASE form makes generated code
         too large to compile for models of hundreds of nodes, and higher-order
-        functions are interpreted at about 2 ms per row; the batch kernel costs
+        functions are interpreted; the batch kernel costs
         microseconds per row and keeps the plan small.  A null or NaN feature
         follows the split's default direction.
         """
