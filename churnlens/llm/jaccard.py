@@ -11,9 +11,8 @@ The join works in the metric space of the Jaccard distance.
   classes of shingles, bound the distance from below by the triangle
   inequality and spare most comparisons.
 * A large region first measures the distance of every document to one pivot
-  document.  What it links to the pivot is one group already.  As long as
-  several groups are left, the region goes on with another pivot; then
-  documents of different groups are compared if their distances to each
+  document.  What it links to the pivot is one group already.  After
+  ``PIVOT_ROUNDS`` pivots, or once one group is left, documents of different groups are compared if their distances to each
   pivot differ by no more than the radius.
 
 Equal sets count as one node throughout, and nodes that are linked already
