@@ -6,14 +6,18 @@ The join works in the metric space of the Jaccard distance.
   closest to the pivots it contains, and ties are broken by one global order
   that puts shingles of many documents last.  Two documents within the radius
   share one of the first ``n - ceil(0.75 n) + 1`` pivots of either, so each is
-  replicated to just these regions and no link is lost.
+  replicated to just these regions and no link is lost.  In the region of the
+  first pivot that two sets share, all pivots before it are known to differ;
+  this bounds the size of a partner (``reach``).
 * A small region compares its documents with each other.  Sizes, and sums over
   classes of shingles, bound the distance from below by the triangle
   inequality and spare most comparisons.
 * A large region first measures the distance of every document to one pivot
   document.  What it links to the pivot is one group already.  After
-  ``PIVOT_ROUNDS`` pivots, or once one group is left, documents of different groups are compared if their distances to each
-  pivot differ by no more than the radius.
+  ``PIVOT_ROUNDS`` pivots, or once one group is left, documents of different
+  groups are compared if their distances to each pivot differ by no more than
+  the radius.  One of the two is outside the region's main group, and the
+  smaller one can reach its own size, so only such documents look for partners.
 
 Equal sets count as one node throughout, and nodes that are linked already
 are not compared again.
@@ -49,6 +53,8 @@ COUNTED_BYTES = 24 << 20
 SMALL_REGION = 64
 #: Pivot documents tried in a large region before its remaining groups are compared.
 PIVOT_ROUNDS = 1
+#: Regions that a document lists to avoid comparing a pair twice.
+FIRST_REGIONS = 32
 #: Shingles of a text that are hashed at once.
 PIECE = 100_000
 #: Node filters up to this many keys are sent to the executors; beyond it all sets are kept.
@@ -136,26 +142,33 @@ def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str) ->
 
 
 def _region_rows(signed: DataFrame, column: str) -> DataFrame:
-    """One row (s, node, n) per document and pivot."""
+    """One row (s, node, n, reach) per document and pivot.
+
+    ``reach`` is the largest set that can be linked with this one if they share
+    none of the pivots before s: 7 * (n - place of s) >= 3 * (both sizes).
+    """
+    last = column == "common"  # these come after all rare ones
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pivots = [np.frombuffer(x, dtype=np.int64) for x in batch.column(2).to_pylist()]
-            count = [len(p) for p in pivots]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(pivots)), *[pa.array(np.repeat(batch.column(i).to_numpy(), count)) for i in (0, 1)]], ["s", "node", "n"])
+            count = np.array([len(p) for p in pivots], dtype=np.int64)
+            node, n = (np.repeat(batch.column(i).to_numpy(), count) for i in (0, 1))
+            place = np.arange(len(n)) - np.repeat(np.cumsum(count) - count, count)
+            if last:
+                place += n // 4 + 1 - np.repeat(count, count)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.concatenate(pivots), node, n, 7 * (n - place) // 3 - n)], ["s", "node", "n", "reach"])
 
-    return signed.where(f"length({column}) > 0").select("node", "n", column).mapInArrow(unpack, "s long, node long, n long")
+    return signed.where(f"length({column}) > 0").select("node", "n", column).mapInArrow(unpack, "s long, node long, n long, reach long")
 
 
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a region's documents with fitting sizes, from rows sorted by region.
+    """Pairs (a, b, 0, 0) of a region's documents that reach each other, from rows sorted by region.
 
-    A region of over ``SMALL_REGION`` documents comes back as rows with b null:
-    (pivot, node, n).
+    The rows of a region of over ``SMALL_REGION`` documents come back as they are.
     """
 
-    def settle(s: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    def settle(s: np.ndarray, node: np.ndarray, n: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
         start = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])) if len(s) else np.zeros(0, np.int64)
         length = np.diff(np.append(start, len(s)))
         small = np.repeat(length <= SMALL_REGION, length)
@@ -165,24 +178,23 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if not len(left):
                 break
             x, y = node[left], node[left + k]
-            fits = (x != y) & (4 * np.minimum(n[left], n[left + k]) >= 3 * np.maximum(n[left], n[left + k]))
+            fits = (x != y) & (n[left] <= reach[left + k]) & (n[left + k] <= reach[left])
             a.append(np.minimum(x, y)[fits])
             b.append(np.maximum(x, y)[fits])
         x, y = np.concatenate(a), np.concatenate(b)
-        rest = ~small
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([x, s[rest]])), pa.array(np.concatenate([y, node[rest]])),
-            pa.array(np.concatenate([np.zeros(len(x), np.int64), n[rest]]))], ["a", "b", "large_n"])
+        none = np.zeros(len(x), np.int64)
+        columns = [np.concatenate([pair, row[~small]]) for pair, row in zip((x, y, none, none), (s, node, n, reach), strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "large_n", "reach"])
 
     held: list[list[np.ndarray]] = []
     for batch in batches:
         held.append([c.to_numpy() for c in batch.columns])
         s = held[-1][0]
         if len(s) and s[0] != s[-1]:  # the last region may go on in the next batch
-            s, node, n = (np.concatenate(c) for c in zip(*held, strict=True))
-            cut = np.searchsorted(s, s[-1])
-            yield settle(s[:cut], node[:cut], n[:cut])
-            held = [[s[cut:], node[cut:], n[cut:]]]
+            rows = [np.concatenate(c) for c in zip(*held, strict=True)]
+            cut = np.searchsorted(rows[0], s[-1])
+            yield settle(*(c[:cut] for c in rows))
+            held = [[c[cut:] for c in rows]]
     if held:
         yield settle(*(np.concatenate(c) for c in zip(*held, strict=True)))
 
@@ -263,6 +275,30 @@ def _between_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return _labelled(_labelled(pairs, labels, "a"), labels, "b").where("a_label <> b_label").select("a", "b")
 
 
+def _across_groups(rows: DataFrame, apart: list[str]) -> DataFrame:
+    """Pairs (a, b) from different groups of a large region that may be linked.
+
+    ``apart`` names the columns with the distances to pivot documents.
+    """
+    sizes = rows.groupBy("s", "node_label").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy("s").agg(F.max_by("node_label", F.struct("size", "node_label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    open_rows = rows.join(main.select("s", "main"), "s").withColumn("inner", F.expr("reach >= n"))
+    # The first regions of each document, by which a pair is mostly compared in one region only.
+    regions = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("reach")).alias("place"), "s"))), 1, FIRST_REGIONS)["s"]
+    open_rows = open_rows.join(open_rows.groupBy("node").agg(regions.alias("regions")), "node")
+
+    def side(table: DataFrame, partner: str, x: str) -> DataFrame:
+        return table.select("s", F.expr(partner).alias("partner"), *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "reach", "node_label", "main", "regions", *apart)])
+
+    # A document that can't reach its own size only looks among those that can.
+    seekers = side(open_rows.where("node_label <> main"), "if(inner, 'any', 'inner')", "a")
+    partners = side(open_rows, "explode(if(inner, array('any', 'inner'), array('any')))", "b")
+    within = [f"abs({d}_a - {d}_b) <= {RADIUS} + 1e-9" for d in apart]
+    fits = " AND ".join(["(node_label_a < node_label_b OR node_label_a > node_label_b AND node_label_b = main_b)", "n_a <= reach_b", "n_b <= reach_a", *within,
+                         "s = coalesce(get(array_intersect(regions_a, regions_b), 0), s)"])
+    return seekers.join(partners, ["s", "partner"]).where(fits).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Every row's set size and group: ``key``, n_shingles, component_id.
 
@@ -280,9 +316,9 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     # Signed once more: cheaper than to store the rare pivots, which take more room than the texts.
     regions = _region_rows(signing, "rare").repartition("s").sortWithinPartitions("s")
-    compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long"))
+    compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long, reach long"))
     near = judge.possible(compared.where("large_n = 0").select("a", "b").distinct())
-    large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"))
+    large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"), "reach")
     large = materialize(large.unionByName(_region_rows(signed, "common")).distinct())
 
     ends = large.groupBy("s").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -312,16 +348,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         large = materialize(large.join(measured, ["node", "pivot"], "left").fillna(0.0, apart[-1:]).drop("pivot"))
 
     if not large.isEmpty():
-        rows = _labelled(large, labels, "node")
-        some = rows.groupBy("s").agg(F.min("node_label").alias("x"), F.max("node_label").alias("y")).where("x < y").select("s")
-        open_rows = rows.join(some, "s")
-        listed = open_rows.groupBy("node").agg(F.collect_set("s").alias("regions"))
-        x, y = (open_rows.join(listed, "node").select("s", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "node_label", "regions", *apart)]) for side in "ab")
-        within = [f"abs({d}_a - {d}_b) <= {RADIUS} + 1e-9" for d in apart]
-        fits = " AND ".join(["node_label_a < node_label_b", "4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)", *within,
-                             "s = array_min(array_intersect(regions_a, regions_b))"])  # each pair in one region only
-        across = x.join(y, "s").where(fits).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-        near = near.unionByName(judge.possible(across))
+        near = near.unionByName(judge.possible(_across_groups(_labelled(large, labels, "node"), apart)))
     rest = judge.measure(_between_groups(near, labels).distinct(), sets)
     links = links.unionByName(rest.where("linked").select(F.col("a").alias("u"), F.col("b").alias("v")))
     labels = connected_components(links)
