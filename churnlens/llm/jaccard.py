@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from churnlens.config import materialize
 from churnlens.llm.components import connected_components
 from churnlens.llm.cuckoo import CuckooFilter
-from churnlens.llm.texts import map_texts
+from churnlens.llm.texts import map_texts, slices
 from churnlens.llm.wordhash import run_hashes
 
 WORDS = 5
@@ -48,7 +48,9 @@ RADIUS = 0.25
 #: ones are found only matters for speed.
 COMMON = 0.0001
 #: Bytes of text in which common shingles are looked for at once.
-COUNTED_BYTES = 24 << 20
+COUNTED_BYTES = 12 << 20
+#: Bytes of pivots that are turned into rows at once.
+PIVOT_BYTES = 1 << 20
 #: Documents of a region that are compared with each other at once.
 SMALL_REGION = 64
 #: Pivot documents tried in a large region before its remaining groups are compared.
@@ -150,7 +152,7 @@ def _region_rows(signed: DataFrame, column: str) -> DataFrame:
     last = column == "common"  # these come after all rare ones
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 2, PIVOT_BYTES)):
             pivots = [np.frombuffer(x, dtype=np.int64) for x in batch.column(2).to_pylist()]
             count = np.array([len(p) for p in pivots], dtype=np.int64)
             node, n = (np.repeat(batch.column(i).to_numpy(), count) for i in (0, 1))
