@@ -9,6 +9,7 @@ forgotten.  Memory stays constant however long the text or its words are.
 from __future__ import annotations
 
 import codecs
+import copy
 import json
 import struct
 import unicodedata
@@ -78,8 +79,7 @@ class BpeTokenizer:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(split)
-        self.known = _Remembered(self._encode_run)
-        self.parts = _Remembered(self._encode_word)
+        self._remember()
         surface = {i: t for t, i in (self.id | self.special).items()}
         self.surface = [(" " + surface.get(i, "")).encode() for i in range(max(surface) + 1)]
         back = {s: bytes([b]) for b, s in enumerate(self.symbols)}
@@ -88,6 +88,16 @@ class BpeTokenizer:
             for i, t in ((i, surface.get(i, "")) for i in range(len(self.surface)))
         ]
 
+    def _remember(self) -> None:
+        self.known = _Remembered(self._encode_run)
+        self.parts = _Remembered(self._encode_word)
+
+    def for_task(self) -> BpeTokenizer:
+        """The same tables with a memory of words that ends with the task."""
+        own = copy.copy(self)
+        own._remember()
+        return own
+
     def merge(self, parts: list[str]) -> list[str]:
         """Apply the merges to a list of symbols: the earliest in the list first, then from the left."""
         rank, none = self.rank.get, len(self.rank)
@@ -193,7 +203,7 @@ def tokenize_documents(docs: DataFrame, path: str, text: str = "text", keep: tup
     """
 
     def make():
-        tokenizer = load_tokenizer(path)
+        tokenizer = load_tokenizer(path).for_task()
 
         def run(texts: list[str | None]) -> list[list]:
             ids = [tokenizer.encode(t or "") for t in texts]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -48,13 +49,18 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
-        types = None
-        for batch in batches:
-            for part in slices(batch, last, limit):
-                new = apply(*[c.to_pylist() for c in part.columns[last:]])
-                types = types or [arrow_type(f.dataType) for f in fields.fields]
-                columns = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(new, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:last], *columns], names=schema.names)
+        types = [arrow_type(f.dataType) for f in fields.fields]
+        try:
+            for batch in batches:
+                for part in slices(batch, last, limit):
+                    new = apply(*[c.to_pylist() for c in part.columns[last:]])
+                    columns = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(new, types, strict=True)]
+                    yield pa.RecordBatch.from_arrays([*part.columns[:last], *columns], names=schema.names)
+        finally:
+            # Spark keeps the worker for other tasks; several of them idle beside the busy ones.
+            apply = batch = part = new = columns = None
+            gc.collect()
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 
