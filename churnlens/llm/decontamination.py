@@ -1,9 +1,13 @@
 """Find training documents that hold copies of benchmark items, edited ones included.
 
-Runs of three words are counted over the whole corpus, and each stretch of an
-item is represented by the rarest run in it.  Documents that hold such a seed
-are aligned with the item around it (Smith-Waterman over words), so that
-replaced, missing and added words lower the score but don't hide the copy.
+Documents that share a pair of words with an item are aligned with the item
+around it (Smith-Waterman over words), so that replaced, missing and added
+words lower the score but don't hide the copy.
+
+A copy that scores s has at least s words in stretches, and each edit that
+splits a stretch costs a point, so at least s - 1 pairs of neighbouring words
+survive.  An item's s - 2 most common pairs in the corpus therefore needn't be
+looked up: one of the others, its seeds, is left in every copy.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +26,11 @@ from pyspark.sql import types as T
 from churnlens.llm.texts import filter_texts, map_texts
 from churnlens.llm.wordhash import run_hashes
 
-SEED_WORDS = 3
-#: One seed is taken from every so many consecutive runs of an item.
-STRETCH = 5
-#: Least alignment score, as a share of the item's words.
+SEED_WORDS = 2
+#: Least alignment score, as a share of the item's words, and in words: fewer
+#: can't be told from ordinary text.
 MIN_SCORE = 0.5
+MIN_WORDS = 3
 #: Items are sent to the executors in blocks of about this many bytes.
 BLOCK_BYTES = 16 << 20
 #: ASCII punctuation reads as a blank.
@@ -40,10 +45,16 @@ def words_of(text: str | None) -> list[bytes]:
 class ItemIndex:
     ids: list
     words: list[np.ndarray]
+    pairs: list[np.ndarray]  # hashes of all runs of each item
     runs: np.ndarray  # sorted hashes of the runs that are looked up
     places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)  # run -> item, word
 
 
+def least_score(length: int) -> int:
+    """Score from which an alignment with an item of so many words is a copy."""
+    return max(MIN_WORDS, ceil(MIN_SCORE * length))
+
+
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best local alignment of two word arrays: score and end in ``text``.
 
@@ -72,25 +83,28 @@ def find_items(index: ItemIndex, text: str | None) -> list[tuple]:
     hits = np.flatnonzero(index.runs[at] == runs)
     if not len(hits):
         return []
-    spans = defaultdict(list)
+    starts = defaultdict(list)
     for hit in hits.tolist():
         for item, place in index.places[int(runs[hit])]:
-            length = len(index.words[item])
-            first = hit - place - length // 2
-            if spans[item] and first <= spans[item][-1][1]:
-                spans[item][-1][1] = max(spans[item][-1][1], first + 2 * length)
-            else:
-                spans[item].append([max(0, first), first + 2 * length])
+            starts[item].append(hit - place - len(index.words[item]) // 2)
     codes, found = run_hashes(words, 1), []
-    for item, near in sorted(spans.items()):
-        own, best = index.words[item], (0, 0, 0)
-        for first, end in near:
+    for item, near in sorted(starts.items()):
+        own, best, spans = index.words[item], (0, 0, 0), []
+        least = least_score(len(own))
+        for first in sorted(near):
+            if spans and first <= spans[-1][1]:
+                spans[-1][1] = first + 2 * len(own)
+            else:
+                spans.append([max(0, first), first + 2 * len(own)])
+        for first, end in spans:
+            if np.isin(runs[first:end], index.pairs[item]).sum() < least - 1:
+                continue
             part = codes[first:end]
             score, last = align(own, part)
             if score > best[0]:
                 best = (score, first, last)
         score, first, last = best
-        if score >= MIN_SCORE * len(own):
+        if score >= least:
             start = first + last - align(own[::-1], codes[first : first + last][::-1])[1]
             found.append((index.ids[item], score / len(own), start, first + last))
     return found
@@ -135,7 +149,7 @@ def index_items(items: DataFrame, docs: DataFrame, item_text: str = "text", item
     out = []
     for block in range(blocks):
         own = [(r["id"], words_of(r["text"])) for r in rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("id", "text").collect()]
-        own = [(i, w) for i, w in own if len(w) >= SEED_WORDS]
+        own = [(i, w) for i, w in own if len(w) >= MIN_WORDS]
         if not own:
             continue
         grams = [run_hashes(w, SEED_WORDS) for _, w in own]
@@ -144,10 +158,10 @@ def index_items(items: DataFrame, docs: DataFrame, item_text: str = "text", item
         places = defaultdict(list)
         for item, gram in enumerate(grams):
             often = counts[np.searchsorted(runs, gram)]
-            seeds = {start + int(often[start : start + STRETCH].argmin()) for start in range(max(1, len(gram) - STRETCH + 1))}
-            for place in sorted(seeds):
+            seeds = np.lexsort((gram, often))[: len(gram) - least_score(len(own[item][1])) + 2]
+            for place in sorted(seeds.tolist()):
                 places[int(gram[place])].append((item, place))
-        out.append(ItemIndex([i for i, _ in own], [run_hashes(w, 1) for _, w in own], np.array(sorted(places), dtype=np.uint64), dict(places)))
+        out.append(ItemIndex([i for i, _ in own], [run_hashes(w, 1) for _, w in own], grams, np.array(sorted(places), dtype=np.uint64), dict(places)))
     return out
 
 

@@ -167,6 +167,16 @@ def test_copies_of_benchmark_items(spark):
     assert next((r["score"], r["first_word"], r["end_word"]) for r in found if r["doc_id"] == 1) == (1.0, 1, 31)
 
 
+def test_copies_with_an_edit_every_few_words(spark):
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in (16, 25, 40)}
+    edits = {"whole": lambda i, w: [w], "missing": lambda i, w: [] if i % 6 == 5 else [w], "added": lambda i, w: [w, "new"] if i % 3 == 1 else [w]}
+    edits |= {f"every {k}": lambda i, w, k=k: ["changed" if i % k == k - 1 else w] for k in (5, 6, 7)}
+    edits["pairs"] = lambda i, w: [w, "new"] if i % 2 else [w]
+    docs = [(f"{n} {name}", " ".join(["before", *[x for i, w in enumerate(words) for x in edit(i, w)], "after"])) for n, words in items.items() for name, edit in edits.items()]
+    found = queries.decontamination.find_copies(spark.createDataFrame(docs, "doc_id string, text string"), spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(name, int(name.split()[0])) for name, _ in docs}
+
+
 def test_personal_data_against_plain_patterns(spark):
     # Made-up addresses, numbers and keys.
     texts = ["a.b@c.example_d@e.example, x@y z@@q.r", "1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.255 1.2.3", "4111 1111-1111 1111, 4111111111111112 12", "+1 (555) 010-0199 +49 30 +1234567890123456",
