@@ -30,6 +30,9 @@ MAX_LANGUAGES = 500
 #: A score counts the evidence of at most this many n-grams, so that a long
 #: text in two languages does not get a score of 1 for one of them.
 EVIDENCE = 60
+#: A text is in none of the learnt languages if its mean log probability lies this
+#: many standard deviations below that of the labelled texts of the nearest one.
+FAR_BELOW = 8.0
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
@@ -38,6 +41,9 @@ class LanguageModel:
     languages: list[str]
     log_prob: np.ndarray  # languages x buckets
     log_prior: np.ndarray
+    #: Per language, over its labelled texts: the mean log probability of a text's
+    #: n-grams, its variance between texts, and the variance between n-grams.
+    usual: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -67,17 +73,19 @@ def text_grams(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray, n
     return grams, first, first + lengths
 
 
-def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModel:
+def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", others: bool = True) -> LanguageModel:
     """Fit the model on about ``TEXTS_PER_LANGUAGE`` labelled texts of each language.
 
     Rows with a null text or language teach nothing.  Which rows are used
     depends on a hash of ``key`` alone, so equal input gives an equal model.
+    Without ``others``, the texts aren't read again to measure what is usual,
+    and the model can't tell that a text is in none of its languages.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0), np.zeros((0, 3)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages in column {lang}")
     languages = sorted(sizes)
@@ -103,19 +111,62 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     counts[table["l"], table["b"]] += table["n"]
     total = np.array([sizes[k] for k in languages], dtype=float)
     log_prob = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, log_prob, np.log(total / total.sum()))
+    usual = _usual_texts(rows.where(drawn), languages, counts) if others else _anything(languages)
+    return LanguageModel(languages, log_prob, np.log(total / total.sum()), usual)
 
 
-def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text; ``und`` and 0 for one without a letter."""
-    if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+def _anything(languages: list[str]) -> np.ndarray:
+    return np.tile([-np.inf, 0.0, 0.0], (len(languages), 1))
+
+
+def _usual_texts(rows: DataFrame, languages: list[str], counts: np.ndarray) -> np.ndarray:
+    """How probable the labelled texts are in their own language, each by the counts of the others."""
+    shared = rows.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(languages), 4))
+        place = {name: i for i, name in enumerate(languages)}
+        size = shared.value.sum(axis=1, dtype=np.float64)
+        for batch in batches:
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if not any(map(str.isalpha, text)):
+                    continue
+                grams, first, end = text_grams([text])
+                own, n = np.unique(np.concatenate([g[first[0] - 1 : end[0]] for g in grams]), return_counts=True)
+                i, length = place[name], n.sum()
+                # The smoothing of 0.5 stays; float32 may be off by a little in large counts.
+                log_prob = np.log(np.maximum(shared.value[i, own] - n, 0.5) / (size[i] - length))
+                mean = n @ log_prob / length
+                sums[i] += 1, mean, mean**2, n @ (log_prob - mean) ** 2 / length
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(languages))), *map(pa.array, sums.T)], ["l", "n", "x", "xx", "v"])
+
+    measured = rows.select("lang", "text").mapInArrow(measure, "l long, n double, x double, xx double, v double")
+    usual = _anything(languages)
+    for r in measured.groupBy("l").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "v")]).where("n > 0").collect():
+        mean = r["x"] / r["n"]
+        usual[r["l"]] = mean, max(0.0, r["xx"] / r["n"] - mean**2), r["v"] / r["n"]
+    return usual
+
+
+def _evidence(model: LanguageModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Summed log probability of each text's n-grams in every language, and how many places they start at."""
     grams, first, end = text_grams(texts)
     bounds = np.stack([first - 1, end], axis=1).ravel()
     evidence = np.stack([
         sum(np.add.reduceat(row[g], bounds, dtype=np.float64)[::2] for g in grams) for row in model.log_prob
     ], axis=1)
-    weight = np.minimum(1.0, EVIDENCE / ((end - first + 1) * len(grams)))
+    return evidence, end - first + 1
+
+
+def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    """Language and score of each text; ``und`` and 0 for one without a letter."""
+    if not model.languages:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    return _decide(model, texts, *_evidence(model, texts))
+
+
+def _decide(model: LanguageModel, texts: list[str | None], evidence: np.ndarray, places: np.ndarray) -> tuple[list[str], np.ndarray]:
+    weight = np.minimum(1.0, EVIDENCE / (places * len(ORDERS)))
     logit = evidence * weight[:, None] + model.log_prior
     best = logit.argmax(axis=1)
     score = 1 / np.exp(logit - logit.max(axis=1, keepdims=True)).sum(axis=1)
@@ -124,6 +175,13 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     return names, np.where(spoken, score, 0.0)
 
 
+def is_learnt(model: LanguageModel, evidence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each text is about as probable in some language as that language's labelled texts."""
+    mean, between, within = model.usual.T
+    found = evidence / (places * len(ORDERS))[:, None]
+    return (found >= mean - FAR_BELOW * np.sqrt(between + within / places[:, None])).any(axis=1)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Columns ``keep`` with ``lang_pred`` and ``score`` (0 to 1) of every text.
 
@@ -136,11 +194,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is found with a score of ``least`` or more."""
+    """The rows, with all their columns, whose language is found with a score of ``least`` or more.
+
+    Texts in a language that the model hasn't learnt go.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def known(texts: list[str | None]) -> list[np.ndarray]:
-        names, score = predict(shared.value, texts)
-        return [(np.array(names) != UNDETERMINED) & (score >= least)]
+        if not shared.value.languages:
+            return [np.zeros(len(texts), dtype=bool)]
+        measured = _evidence(shared.value, texts)
+        names, score = _decide(shared.value, texts, *measured)
+        return [(np.array(names) != UNDETERMINED) & (score >= least) & is_learnt(shared.value, *measured)]
 
     return filter_texts(docs, lambda: known, text)

@@ -29,7 +29,7 @@ def tokenizer_file(name: str) -> str:
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from two thirds of the labelled ones."""
     docs = read(spark, root, "documents")
-    model = language.train_language_model(docs.where(id_remainder(3) != 1))
+    model = language.train_language_model(docs.where(id_remainder(3) != 1), others=False)
     return language.identify_languages(docs, model).select("doc_id", (id_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
 
 

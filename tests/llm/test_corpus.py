@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from churnlens.llm import jaccard, lines, personal, queries, sharding
+from churnlens.llm import jaccard, language, lines, personal, queries, sharding
 from churnlens.llm.components import connected_components
 from churnlens.llm.cuckoo import CuckooFilter
 
@@ -30,6 +30,21 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert np.mean([r["lang_pred"] == known[r["doc_id"]] for r in found]) > 0.98
 
 
+def test_texts_in_other_languages_go(spark, data_dir):
+    docs = queries.read(spark, f"{data_dir}/sf0.01", "documents")
+    others = {
+        "ru": "Комитет собрался во вторник, чтобы обсудить новый бюджет, и большинство членов согласились.",
+        "zh": "委员会星期二开会讨论新的预算，大多数成员同意应该在学校上花更多的钱。",
+        "it": "Il comitato si è riunito martedì per discutere il nuovo bilancio e la maggior parte dei membri ha convenuto di spendere di più per le scuole.",
+        "no": "Komiteen møttes på tirsdag for å diskutere det nye budsjettet, og de fleste medlemmene var enige om at mer penger burde brukes på skolene.",
+        "made-up letters": "xqzj kvwpt bgqmx zzkrw jfhqp vxcnm qwrtp lkjhg zxcvb mnbqw ptrkl xvzqj wkqpf hgjxz",
+    }
+    model = language.train_language_model(docs)
+    assert language.keep_known_language(spark.createDataFrame(list(others.items()), "doc_id string, text string"), model).collect() == []
+    learnt = docs.where("text RLIKE '[a-z]{3}'")
+    assert language.keep_known_language(learnt, model).count() >= 0.999 * learnt.count()
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     known = {r["doc_id"]: r["toxic"] for r in queries.read(spark, root, "labels").collect()}
