@@ -122,8 +122,8 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     return np.sort(table["s"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str) -> DataFrame:
-    """Set size, node, sketch and the pivots whose regions each document belongs to."""
+def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str, beside: tuple[str, ...] = ()) -> DataFrame:
+    """Set size, node, sketch and the pivots whose regions each document belongs to; columns ``beside`` stay."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(texts: list[str | None]) -> list[list]:
@@ -140,7 +140,7 @@ def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str) ->
             rows.append((n, node_of(own), sketch_of(own).tobytes(), rare.tobytes(), own[often][: first - len(rare)].tobytes()))
         return list(zip(*rows, strict=True))
 
-    return map_texts(docs, lambda: sign, SIGNED, text, (key,)).withColumnRenamed(key, "id")
+    return map_texts(docs, lambda: sign, SIGNED, text, (key, *beside)).withColumnRenamed(key, "id")
 
 
 def _region_rows(signed: DataFrame, column: str) -> DataFrame:
@@ -309,8 +309,17 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     that a row reaches over links, itself included.  A row without words is
     linked with nothing.  A null key is smaller than any other.
     """
+    signed, grouped = _group_nodes(docs, text, key)
+    heads = grouped.groupBy("node_label").agg(F.min("least").alias("head"))
+    found = grouped.join(heads, "node_label").select("node", F.col("head.id").alias("component_id"), F.lit(True).alias("found"))
+    return signed.select("id", "n", "node").join(found, "node", "left").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("found"), F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def _group_nodes(docs: DataFrame, text: str, key: str, beside: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The signed rows, and every node with its least key and the label of its group."""
     common = common_shingles(docs, text)
-    signing = sign_documents(docs, common, text, key)
+    signing = sign_documents(docs, common, text, key, beside)
     signed = materialize(signing.drop("rare"))
     nodes = materialize(signed.where("node IS NOT NULL").groupBy("node").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(F.struct(F.col("id").isNotNull().alias("known"), "id")).alias("least")))
@@ -355,18 +364,26 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     links = links.unionByName(rest.where("linked").select(F.col("a").alias("u"), F.col("b").alias("v")))
     labels = connected_components(links)
 
-    grouped = _labelled(nodes.select("node", "least"), labels, "node")
-    heads = grouped.groupBy("node_label").agg(F.min("least").alias("head"))
-    found = grouped.join(heads, "node_label").select("node", F.col("head.id").alias("component_id"), F.lit(True).alias("found"))
-    return signed.select("id", "n", "node").join(found, "node", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("found"), F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    return signed, _labelled(nodes.select("node", "least"), labels, "node")
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows, with all their columns, less those that are near copies of a row with a smaller key.
+    """The rows, with all their columns, but only one of each group of near copies.
 
-    Rows with equal keys stay or go together; a null key stays.
+    That is the row with the smallest key; any key comes before null, and a
+    checksum of the row decides between equal keys.  Rows without words stay.
     """
-    groups = similar_groups(docs, text, key)
-    copies = groups.where(F.col("component_id") < F.col(key)).select(F.col(key).alias("_copy")).distinct()
-    return docs.join(copies, docs[key] == copies["_copy"], "left_anti")
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text, key = (f"c{docs.columns.index(c)}" for c in (text, key))
+    hashed = [f.name for f in plain.schema if isinstance(f.dataType, T.AtomicType) and not isinstance(f.dataType, T.VariantType)]
+    plain = plain.withColumn("row", F.xxhash64(*[x for c in hashed for x in (F.col(c).isNull(), F.col(c))]))
+    signed, grouped = _group_nodes(plain, text, key, ("row",))
+    order = F.struct(F.col("id").isNull().alias("unknown"), "id", "row")
+    own = signed.where("node IS NOT NULL").groupBy("node").agg(F.min(order).alias("first")).join(grouped, "node")
+    first = own.groupBy("node_label").agg(F.min("first").alias("first")).select("first.row")
+    copies = signed.where("node IS NOT NULL").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    copies = materialize(copies.join(first.withColumn("stays", F.lit(True)), "row", "left").where("stays IS NULL OR times > 1"))
+    kept, repeated = plain.join(copies, "row", "left_anti"), copies.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(plain.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.drop("row").toDF(*docs.columns)

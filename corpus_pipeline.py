@@ -30,7 +30,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id, if any has one."""
     return jaccard.keep_one_of_each(docs)
 
 

@@ -152,6 +152,17 @@ def test_groups_of_near_copies(spark, small, texts):
     assert found == groups_by_brute_force(texts)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    copy, near, other = " ".join(words), " ".join(["new", *words]), "a text that is like none of the others here"
+    rows = [(None, copy, "a"), (None, copy, "b"), (5, near, "c"), (5, near, "c"), (5, copy, "d"), (9, copy, "e"), (9, other, "f"), (None, "", "g"), (None, "", "g"), (None, None, "h")]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r["source"] for r in kept if r["text"] in (copy, near)) in (["c"], ["d"])
+    assert sorted(r["source"] for r in kept if r["text"] not in (copy, near)) == ["f", "g", "g", "h"]
+    unknown = spark.createDataFrame([(None, copy, "same")] * 3 + [(None, near, "n")], "doc_id long, text string, source string")
+    assert jaccard.keep_one_of_each(unknown).count() == 1
+
+
 def test_large_regions_are_joined_exactly(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "PIVOT_ROUNDS", 1)
     draw = np.random.default_rng(11)
