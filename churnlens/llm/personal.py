@@ -1,16 +1,18 @@
 """Find personal data and credentials in texts, with character spans.
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns.
-Access keys, passwords and tokens have no one pattern: several weak labelers
-(patterns, lists of known words, context, shape) vote on each candidate,
+Access keys, passwords, other phone numbers, postal addresses and names have no
+one pattern: several weak labelers (patterns, gazetteers, context, shape) vote
+on each candidate,
 expectation-maximisation estimates from all votes how reliable each labeler
 is, and a classifier of the span's own features is trained on the result.
 All work on rows is DataFrame expressions; only counts per vote pattern, at
-most a few hundred rows, are read back to fit the two small models.
+most a few hundred rows a kind, are read back to fit the small models.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log, prod
 
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.config import materialize
+from churnlens.llm.gazetteer import COMMON_PASSWORDS, FAMILY_NAMES, GIVEN_NAMES, NO_SECRETS, STREET_WORDS
 
 OPEN, CLOSE = "\ue000", "\ue001"
 #: Patterns of the fixed kinds, in the order of the kinds.  Quantifiers are
@@ -49,6 +52,65 @@ FEATURES = {
 }
 ROUNDS = 50
 
+Rules = dict[str, Callable[[Column, Column], Column]]
+
+
+@dataclass(frozen=True)
+class WeakKind:
+    """Spans that only signs tell: what may be one, which texts can hold any, and who votes."""
+
+    kind: str
+    pattern: str
+    texts: str
+    labelers: Rules
+    features: Rules
+    #: Votes without which a candidate is taken for ordinary text.
+    least: int = 0
+
+    @property
+    def seen(self) -> Rules:
+        """What the classifier goes by; where votes are required, it knows them too."""
+        return self.features | (self.labelers if self.least else {})
+
+
+def _any(words: list[str]) -> str:
+    return f"(?:{'|'.join(dict.fromkeys(words))})"
+
+
+SECRET = r"(?:pass(?:word|wort|wd|phrase|code)|pwd|secret|token|api[_ -]?key|credentials?|mot de passe|contraseña|kennwort)"
+NAME = r"\p{Lu}[\p{Ll}'’-]++(?:\p{Lu}\p{Ll}++)?"
+TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Don|Doña)"
+INTRODUCED = r"(?:[Nn]ame(?: is|:)|I am|I'm|[Dd]ear|[Rr]egards,|[Ss]igned(?: by)?:?|[Cc]ontact:?|[Aa]ttn:?|heiße|[Ll]iebe[r]?|m'appelle|[Cc]her|[Cc]hère|me llamo|[Qq]uerid[oa])"
+#: Kinds in the order in which they claim a span.
+WEAK_KINDS = {
+    # What follows the name of a secret, whatever it is made of.
+    "secret": WeakKind(
+        "credential", rf"(?i)(?<=\b{SECRET}[\"']?\s{{0,2}}(?:[=:]|\b(?:is|was|ist|lautet|est|es)\s)\s{{0,2}}[\"']?)(?![=:])[^\s\"'<>]{{2,}}[^\s\"'<>.,;:)]", f"(?i){SECRET}",
+        {"assigned": lambda hit, before: before.rlike(ASSIGNED), "no_plain_word": lambda hit, before: ~hit.rlike(f"(?i)^{_any(NO_SECRETS)}$"),
+         "common": lambda hit, before: hit.rlike(f"(?i)^{_any(COMMON_PASSWORDS)}[0-9!]*$"), "mixed": lambda hit, before: hit.rlike(r"[^\p{L}]")},
+        {"letters": lambda hit, before: hit.rlike(r"^\p{L}+$"), "long": lambda hit, before: F.length(hit) >= 8}, 2),
+    "credential": WeakKind("credential", CREDENTIAL, "[0-9]", LABELERS, FEATURES),
+    "local_phone": WeakKind(
+        "phone", r"(?<![\p{L}0-9+.,/(-])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}+(?![\p{L}0-9]|[.,-][0-9])", "[0-9]",
+        {"called": lambda hit, before: before.rlike(r"(?i)(?:phone|tel|call|mobile|cell|fax|whatsapp|sms|handy|telefon|rufen|appele[rz]|portable|llam[ae]|móvil)[^0-9]{0,12}$"),
+         "grouped": lambda hit, before: hit.rlike(r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^0[0-9](?:[\x20.][0-9]{2}){4}$|^\(?0[0-9]{2,4}\)?[\x20/-]{1,2}[0-9][0-9\x20-]{4,9}$"),
+         "prefixed": lambda hit, before: hit.rlike(r"^\(|^0[1-9]"), "digits": lambda hit, before: F.length(_digits(hit)).between(9, 11)},
+        {"date": lambda hit, before: hit.rlike(r"^(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}"), "split": lambda hit, before: hit.rlike("[^0-9]")}, 2),
+    "address": WeakKind(
+        "address", rf"(?<![\p{{L}}0-9.,-])(?:[0-9]{{1,5}}[a-z]?,?\x20(?:(?:rue|avenue|boulevard|place|chemin|impasse|quai)(?:\x20(?:de|du|des|la|le|les|l'))*+(?:\x20?{NAME}){{1,3}}+|{NAME}(?:\x20{NAME}){{1,3}}+)"
+        rf"|{NAME}(?:\x20(?:de|del|la|los|las|{NAME})){{0,4}}\.?,?\x20[0-9]{{1,4}}[a-z]?(?![\p{{L}}0-9.]))(?:,?\x20[0-9]{{4,5}}\x20{NAME})?+", "[0-9]",
+        {"street": lambda hit, before: hit.rlike(rf"(?<!\p{{L}}){_any(STREET_WORDS)}(?!\p{{L}})|\p{{Ll}}(?:straße|strasse|str\.|weg|platz|gasse|allee)\x20"),
+         "lives": lambda hit, before: before.rlike(r"(?i)(?:address|adresse|dirección|live[sd]? (?:at|in)|moved to|ship to|deliver to|wohn\p{L}* (?:in|an)(?: der)?|habite(?: au)?|vivo en)[:\s]*$"),
+         "town": lambda hit, before: hit.rlike(r"[0-9]{4,5}\x20\p{L}+$"), "numbered": lambda hit, before: hit.rlike(r"^[0-9]{1,4}[a-z]?,?\x20|\x20[0-9]{1,3}[a-z]?$|\x20[0-9]{1,3}[a-z]?,")},
+        {"long": lambda hit, before: F.length(hit) >= 12}, 2),
+    "name": WeakKind(
+        "name", rf"(?<![\p{{L}}'’-])(?:{NAME}(?:\x20(?:\p{{Lu}}\.|von|van|de|del|la|{NAME})){{0,2}}\x20{NAME}|(?<=\b{TITLE}\.?\x20|{INTRODUCED}\x20){NAME})", r"\p{Lu}\p{Ll}",
+        {"given": lambda hit, before: hit.rlike(rf"(?:^|\x20){_any(GIVEN_NAMES)}(?!\p{{L}})"), "family": lambda hit, before: hit.rlike(rf"(?<!\p{{L}}){_any(FAMILY_NAMES)}$"),
+         "titled": lambda hit, before: before.rlike(rf"\b{TITLE}\.?\s$") | hit.rlike(rf"^{TITLE}\x20"), "introduced": lambda hit, before: before.rlike(rf"{INTRODUCED}\s(?:{TITLE}\.?\s)?$"),
+         "full": lambda hit, before: hit.rlike(rf"^{_any(GIVEN_NAMES)}\x20(?:.*\x20)?\p{{Lu}}\p{{L}}+$")},
+        {"several": lambda hit, before: F.contains(hit, F.lit(" "))}, 2),
+}
+
 
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap, as (start, end, hit) in characters.
@@ -92,38 +154,39 @@ class SpanModel:
     added: dict[str, float]
 
 
-def estimate_truth(votes: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
+def estimate_truth(votes: dict[tuple[int, ...], int], least: int = 0) -> dict[tuple[int, ...], float]:
     """Probability that a candidate is real, by vote pattern, from how often each pattern occurs.
 
     Expectation-maximisation: the labelers are taken to err independently.
     It starts from the share of votes, and counts one made-up vote of either
-    kind for each labeler so that no reliability reaches 0 or 1.
+    kind for each labeler so that no reliability reaches 0 or 1.  With fewer
+    than ``least`` votes a candidate counts as not real throughout.
     """
-    truth = {v: (sum(v) + 0.5) / (len(v) + 1) for v in votes}
+    truth = {v: (sum(v) + 0.5) / (len(v) + 1) * (sum(v) >= least) for v in votes}
     for _ in range(ROUNDS):
         real = sum(n * truth[v] for v, n in votes.items())
         fake = sum(votes.values()) - real
         yes = [[(sum(n * w(truth[v]) for v, n in votes.items() if v[i]) + 1) / (size + 2) for i in range(len(next(iter(votes))))]
                for size, w in ((real, lambda p: p), (fake, lambda p: 1 - p))]
         fit = lambda v, rates: prod(r if x else 1 - r for x, r in zip(v, rates, strict=True))
-        truth = {v: (a := (real + 1) * fit(v, yes[0])) / (a + (fake + 1) * fit(v, yes[1])) for v in votes}
+        truth = {v: (a := (real + 1) * fit(v, yes[0])) / (a + (fake + 1) * fit(v, yes[1])) * (sum(v) >= least) for v in votes}
     return truth
 
 
-def train_span_model(candidates: DataFrame) -> SpanModel:
+def train_span_model(candidates: DataFrame, weak: WeakKind) -> SpanModel:
     """Fit the classifier on all candidates (``hit``, ``before``)."""
-    flags = [rule(F.col("hit"), F.col("before")).cast("int").alias(f"{kind}{i}") for kind, rules in (("v", LABELERS), ("f", FEATURES)) for i, rule in enumerate(rules.values())]
-    rows = candidates.select(*flags).groupBy(*[f"v{i}" for i in range(len(LABELERS))], *[f"f{i}" for i in range(len(FEATURES))]).count().collect()
+    flags = [rule(F.col("hit"), F.col("before")).cast("int").alias(f"{kind}{i}") for kind, rules in (("v", weak.labelers), ("f", weak.seen)) for i, rule in enumerate(rules.values())]
+    rows = candidates.select(*flags).groupBy(*[f"v{i}" for i in range(len(weak.labelers))], *[f"f{i}" for i in range(len(weak.seen))]).count().collect()
     if not rows:
         return SpanModel(-1.0, {})
     votes: dict[tuple[int, ...], int] = {}
     for r in rows:
-        votes[tuple(r[: len(LABELERS)])] = votes.get(tuple(r[: len(LABELERS)]), 0) + r["count"]
-    truth = estimate_truth(votes)
-    weight = [(tuple(r[len(LABELERS) : -1]), r["count"] * truth[tuple(r[: len(LABELERS)])], r["count"] * (1 - truth[tuple(r[: len(LABELERS)])])) for r in rows]
+        votes[tuple(r[: len(weak.labelers)])] = votes.get(tuple(r[: len(weak.labelers)]), 0) + r["count"]
+    truth = estimate_truth(votes, weak.least)
+    weight = [(tuple(r[len(weak.labelers) : -1]), r["count"] * truth[tuple(r[: len(weak.labelers)])], r["count"] * (1 - truth[tuple(r[: len(weak.labelers)])])) for r in rows]
     real, fake = sum(w[1] for w in weight), sum(w[2] for w in weight)
     base, added = log((real + 1) / (fake + 1)), {}
-    for i, name in enumerate(FEATURES):
+    for i, name in enumerate(weak.seen):
         p = (sum(w[1] for w in weight if w[0][i]) + 1) / (real + 2)
         q = (sum(w[2] for w in weight if w[0][i]) + 1) / (fake + 2)
         base += log((1 - p) / (1 - q))
@@ -140,39 +203,49 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """Counts and spans of every text: ``key``, n_email, n_ip, n_card, n_phone, base_spans, spans.
 
     Positions count characters, the end exclusive.  ``base_spans`` has the four
-    fixed kinds, ``spans`` also credentials that overlap none of them.  A null
-    or empty text has no spans; repeated rows are each reported.
+    fixed kinds, ``spans`` also credentials, local phone numbers, addresses and
+    names that overlap none of them.  A null or empty text has no spans;
+    repeated rows are each reported.
     """
     raw = F.coalesce(F.col(text).cast("string"), F.lit(""))
     marked = F.when(F.contains(raw, F.lit(OPEN)) | F.contains(raw, F.lit(CLOSE)), F.translate(raw, OPEN + CLOSE, "??")).otherwise(raw)
     rows = docs.select(F.col(key).alias("id"), marked.alias("t"))
-    # Every kind needs a digit or an @; most texts have neither.
+    # Every fixed kind needs a digit or an @; most texts have neither.
     plain = ~F.col("t").rlike("[0-9@]")
-    order = {kind: i for i, kind in enumerate([*PATTERNS, "credential"])}
+    order = {kind: i for i, kind in enumerate([*PATTERNS, "credential", "address", "name"])}
     none = F.expr("CAST(array() AS array<struct<start:int,rank:int,end:int,kind:string>>)")
 
     def of_kind(kind: str) -> Column:
         good = F.filter(spans(F.col("t"), PATTERNS[kind]), lambda s: VALID[kind](s["hit"]))
         return F.when(plain, none).otherwise(F.transform(good, lambda s: F.struct(s["start"].alias("start"), F.lit(order[kind]).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))))
 
-    maybe = F.transform(spans(F.col("t"), CREDENTIAL), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"),
-        F.substring(F.col("t"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before")))
-    found = rows.select("id", *[of_kind(k).alias(k) for k in PATTERNS], F.when(~plain, maybe).alias("maybe"))
-    found = materialize(found)
+    def maybe(weak: WeakKind) -> Column:
+        return F.when(F.col("t").rlike(weak.texts), F.transform(spans(F.col("t"), weak.pattern), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"),
+            F.substring(F.col("t"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"))))
 
-    base = F.concat(*[F.col(k) for k in PATTERNS])
-    apart = F.filter("maybe", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    joined = found.withColumn("base", base).withColumn("maybe", apart)
-    model = train_span_model(joined.select(F.explode("maybe").alias("m")).select("m.hit", "m.before"))
+    found = rows.select("id", *[of_kind(k).alias(k) for k in PATTERNS], *[maybe(w).alias(name) for name, w in WEAK_KINDS.items()])
+    joined = materialize(found).withColumn("base", F.concat(*[F.col(k) for k in PATTERNS])).withColumn("taken", F.col("base"))
 
-    def real(m: Column) -> Column:
+    def real(m: Column, weak: WeakKind, model: SpanModel) -> Column:
         odds = F.lit(model.base)
         for name, added in model.added.items():
-            odds = odds + F.when(FEATURES[name](m["hit"], m["before"]), added).otherwise(0.0)
-        return odds > 0
+            odds = odds + F.when(weak.seen[name](m["hit"], m["before"]), added).otherwise(0.0)
+        if not weak.least:
+            return odds > 0
+        return (odds > 0) & (sum(rule(m["hit"], m["before"]).cast("int") for rule in weak.labelers.values()) >= weak.least)
+
+    def apart_from(column: str) -> Callable[[Column], Column]:
+        return lambda m: ~F.exists(column, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+
+    def accepted(name: str, weak: WeakKind, model: SpanModel) -> Column:
+        free = F.filter(F.filter(name, lambda m: real(m, weak, model)), apart_from("taken"))
+        return F.transform(free, lambda m: F.struct(m["start"].alias("start"), F.lit(order[weak.kind]).alias("rank"), m["end"].alias("end"), F.lit(weak.kind).alias("kind")))
+
+    for name, weak in WEAK_KINDS.items():
+        model = train_span_model(joined.select(F.explode(F.filter(name, apart_from("base"))).alias("m")).select("m.hit", "m.before"), weak)
+        joined = joined.withColumn("taken", F.concat("taken", F.coalesce(accepted(name, weak, model), none)))
 
-    more = F.transform(F.filter("maybe", real), lambda m: F.struct(m["start"].alias("start"), F.lit(order["credential"]).alias("rank"), m["end"].alias("end"), F.lit("credential").alias("kind")))
     return joined.select(
         F.col("id").alias(key), *[F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS], _written(F.col("base")).alias("base_spans"),
-        _written(F.concat("base", F.coalesce(more, none))).alias("spans"))
+        _written(F.col("taken")).alias("spans"))

@@ -221,6 +221,20 @@ def test_personal_data_against_plain_patterns(spark):
     assert rows[5]["spans"] == "credential:9:41,credential:56:74"
 
 
+def test_personal_data_without_a_fixed_pattern(spark):
+    # Made-up people, numbers, addresses and passwords.
+    wanted = {
+        "my password: hunter2 for now": ["credential:hunter2"], "the password is correct-Horse!x9 today": ["credential:correct-Horse!x9"], "pwd=letmein": ["credential:letmein"],
+        "call me: (555) 010-0199 today": ["phone:(555) 010-0199"], "Tel. 030 1234567": ["phone:030 1234567"],
+        "I live at 12 Maple Street, near you": ["address:12 Maple Street"], "wohnt in Gartenstraße 5, 10115 Berlin": ["address:Gartenstraße 5, 10115 Berlin"],
+        "he met Mary Johnson there": ["name:Mary Johnson"], "ask Dr. Peter Weber about it": ["name:Peter Weber"],
+        "the password is wrong": [], "password: required": [], "on 2024-05-17 12 we met": [], "the Apache License, Version 2.0.": [], "in New York and Old Town": [], "Chapter 12 of it": [],
+    }
+    rows = personal.find_personal_data(spark.createDataFrame([(t, t) for t in wanted], "doc_id string, text string")).collect()
+    cut = lambda text, span: (p := span.split(":")) and f"{p[0]}:{text[int(p[1]) : int(p[2])]}"
+    assert {r["doc_id"]: [cut(r["doc_id"], s) for s in r["spans"].split(",") if s] for r in rows} == wanted
+
+
 def test_labelers_that_agree_are_trusted():
     truth = personal.estimate_truth({(1, 1, 1): 90, (0, 0, 0): 300, (1, 1, 0): 10, (0, 0, 1): 40})
     assert truth[1, 1, 0] > 0.5 > truth[0, 0, 1]
