@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, decontamination, jaccard, language, lines, personal, repetition, sharding, toxicity, wordpiece
+from churnlens.llm import bpe, decontamination, jaccard, language, lines, personal, repetition, sharding, topk, toxicity, wordpiece
 from churnlens.sources.tables import table_path
 
 SHARDS = 8
@@ -84,3 +84,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document."""
     found = personal.find_personal_data(read(spark, root, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read(spark, root, "embeddings")
+    return topk.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
