@@ -52,6 +52,12 @@ def join_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new location for an intermediate table."""
+    base = spark.sparkContext.getCheckpointDir() or f"{shared_root(spark)}/churnlens/intermediate"
+    return f"{base}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame that several later steps read, and read it back.
 
@@ -59,8 +65,6 @@ def materialize(df: DataFrame) -> DataFrame:
     costs a re-read and not a recomputation, and later steps read only the
     columns they use.
     """
-    spark = df.sparkSession
-    base = spark.sparkContext.getCheckpointDir() or f"{shared_root(spark)}/churnlens/intermediate"
-    path = f"{base}/{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

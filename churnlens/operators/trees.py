@@ -16,11 +16,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from churnlens.schema import FEATURES
+from churnlens.schema import FEATURES, TREE_NODES
 
 # Largest node table accepted; the whole table is shipped with the plan.
 MAX_NODES = 200_000
@@ -82,6 +82,11 @@ class TreeEnsemble:
         model._check()
         return model
 
+    def to_dataframe(self, spark: SparkSession) -> DataFrame:
+        """The node table that ``from_dataframe`` reads."""
+        rows = [(tid, n.node_id, n.feature, n.threshold, n.left, n.right, n.default_left, n.leaf_value, n.cover) for tid, nodes in self.trees.items() for n in nodes.values()]
+        return spark.createDataFrame(rows, TREE_NODES)
+
     def _check(self) -> None:
         known = set(self.features)
         for tid, nodes in self.trees.items():
