@@ -132,7 +132,7 @@ def test_grammar_reads_clauses():
 
 
 def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
-    model = language.LanguageModel(["x", "y"], np.random.default_rng(1).normal(size=(2, 1 << language.BUCKET_BITS)).astype(np.float32), np.zeros(2))
+    model = language.LanguageModel(["x", "y"], np.random.default_rng(1).normal(size=(2, 1 << language.BUCKET_BITS)).astype(np.float32), np.zeros(2), np.zeros((2, 3)))
     texts = ["Abc def", None, "ß", "12 34", "zz top " * 50]
     together = language.predict(model, texts)
     for i, text in enumerate(texts):
