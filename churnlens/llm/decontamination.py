@@ -27,10 +27,13 @@ from churnlens.llm.texts import filter_texts, map_texts
 from churnlens.llm.wordhash import run_hashes
 
 SEED_WORDS = 2
-#: Least alignment score, as a share of the item's words, and in words: fewer
-#: can't be told from ordinary text.
+#: Least alignment score, as a share of the item's words, and in words: a shorter
+#: stretch can't be told from ordinary text, unless it is the whole item.
 MIN_SCORE = 0.5
-MIN_WORDS = 3
+MIN_WORDS = 7
+#: Items of fewer words occur in ordinary text as they are; only a text that
+#: holds nothing else is a copy.
+LEAST_ITEM = 4
 #: Items are sent to the executors in blocks of about this many bytes.
 BLOCK_BYTES = 16 << 20
 #: ASCII punctuation reads as a blank.
@@ -48,11 +51,12 @@ class ItemIndex:
     pairs: list[np.ndarray]  # hashes of all runs of each item
     runs: np.ndarray  # sorted hashes of the runs that are looked up
     places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)  # run -> item, word
+    short: dict[bytes, list] = field(default_factory=dict)  # words of the shortest items -> ids
 
 
 def least_score(length: int) -> int:
     """Score from which an alignment with an item of so many words is a copy."""
-    return max(MIN_WORDS, ceil(MIN_SCORE * length))
+    return min(length, max(MIN_WORDS, ceil(MIN_SCORE * length)))
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -75,6 +79,8 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def find_items(index: ItemIndex, text: str | None) -> list[tuple]:
     """(item id, score, first word, end word) of the best copy of each item in the text."""
     words = words_of(text)
+    if 0 < len(words) < LEAST_ITEM:
+        return [(item, 1.0, 0, len(words)) for item in index.short.get(b" ".join(words), ())]
     runs = run_hashes(words, SEED_WORDS)
     if not len(runs) or not len(index.runs):
         return []
@@ -139,18 +145,20 @@ def _run_counts(docs: DataFrame, runs: np.ndarray, text: str) -> np.ndarray:
 
 
 def index_items(items: DataFrame, docs: DataFrame, item_text: str = "text", item_key: str = "item_id", text: str = "text") -> list[ItemIndex]:
-    """Seeds of all items, in blocks that each fit a broadcast.
-
-    Items of fewer than three words are left out: they can't be told from
-    ordinary text.
-    """
+    """Seeds of all items, in blocks that each fit a broadcast; items without words are left out."""
     rows = items.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     out = []
     for block in range(blocks):
         own = [(r["id"], words_of(r["text"])) for r in rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("id", "text").collect()]
-        own = [(i, w) for i, w in own if len(w) >= MIN_WORDS]
+        short = defaultdict(list)
+        for i, w in own:
+            if 0 < len(w) < LEAST_ITEM:
+                short[b" ".join(w)].append(i)
+        own = [(i, w) for i, w in own if len(w) >= LEAST_ITEM]
         if not own:
+            if short:
+                out.append(ItemIndex([], [], [], np.zeros(0, dtype=np.uint64), short=dict(short)))
             continue
         grams = [run_hashes(w, SEED_WORDS) for _, w in own]
         runs = np.unique(np.concatenate(grams))
@@ -161,14 +169,15 @@ def index_items(items: DataFrame, docs: DataFrame, item_text: str = "text", item
             seeds = np.lexsort((gram, often))[: len(gram) - least_score(len(own[item][1])) + 2]
             for place in sorted(seeds.tolist()):
                 places[int(gram[place])].append((item, place))
-        out.append(ItemIndex([i for i, _ in own], [run_hashes(w, 1) for _, w in own], grams, np.array(sorted(places), dtype=np.uint64), dict(places)))
+        out.append(ItemIndex([i for i, _ in own], [run_hashes(w, 1) for _, w in own], grams, np.array(sorted(places), dtype=np.uint64), dict(places), dict(short)))
     return out
 
 
 def find_copies(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id", item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """One row per document and item that it holds a copy of: ``key``, item_id, score, first_word, end_word.
 
-    ``score`` is 1 for a whole, unchanged copy.  Null and empty texts hold
+    ``score`` is 1 for a whole, unchanged copy.  Items of up to seven words must
+    be there whole, and those of up to three must be all that a text holds.  Null and empty texts hold
     none; repeated rows and items are each reported.
     """
     kind = items.schema[item_key].dataType
@@ -184,7 +193,7 @@ def find_copies(docs: DataFrame, items: DataFrame, text: str = "text", key: str
 
 
 def drop_copies(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows, with all their columns, that hold no copy of an item."""
+    """The rows, with all their columns, that hold no copy of an item; null texts and repeated rows stay."""
     for index in index_items(items, docs, text=text):
         shared = docs.sparkSession.sparkContext.broadcast(index)
         clean = lambda texts, own=shared: [[not find_items(own.value, t) for t in texts]]

@@ -203,6 +203,28 @@ def test_copies_with_an_edit_every_few_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(name, int(name.split()[0])) for name, _ in docs}
 
 
+def test_copies_equal_aligning_all_pairs(spark):
+    find = queries.decontamination
+    draw = np.random.default_rng(9)
+    items = ["What is the capital of France?", "Who wrote it?", "Yes", "Name the largest planet in our solar system.", *[" ".join(f"w{k}" for k in draw.integers(12, size=n)) for n in (5, 6, 8, 13, 16, 30)]]
+    docs = ["He asked what is the matter with you today", "so what is the capital of france then", "Yes.", "yes it is", "who wrote it", "I know who wrote it", "name the largest moon in our solar system", None, ""]
+    for _ in range(300):
+        words = " ".join(items).lower().replace("?", "").replace(".", "").split()
+        first = draw.integers(len(words) - 25)
+        docs.append(" ".join(w if draw.random() < 0.85 else "other" for w in words[first : first + draw.integers(1, 25)]))
+    codes = lambda text: np.array([hash(w) for w in find.words_of(text)])
+    wanted = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            a, b = codes(item), codes(doc)
+            whole = len(a) == len(b) and (a == b).all()
+            if whole if len(a) < find.LEAST_ITEM else len(b) and find.align(a, b)[0] >= find.least_score(len(a)):
+                wanted.add((d, i))
+    assert {(1, 0), (2, 2), (4, 1)} <= wanted and not wanted & {(0, 0), (3, 2), (5, 1)}
+    found = find.find_copies(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == wanted
+
+
 def test_personal_data_against_plain_patterns(spark):
     # Made-up addresses, numbers and keys.
     texts = ["a.b@c.example_d@e.example, x@y z@@q.r", "1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.255 1.2.3", "4111 1111-1111 1111, 4111111111111112 12", "+1 (555) 010-0199 +49 30 +1234567890123456",
