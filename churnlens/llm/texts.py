@@ -71,9 +71,21 @@ def arrow_type(kind: T.DataType) -> pa.DataType:
     return to_arrow_type(kind)
 
 
-
 def filter_texts(docs: DataFrame, make: Callable[[], TextFunction], text: str = "text") -> DataFrame:
-    """The rows, with all their columns, for which the text function's one field is true."""
-    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    judged = map_texts(plain, make, T.StructType([T.StructField("stays", T.BooleanType())]), f"c{docs.columns.index(text)}", plain.columns)
-    return judged.where("stays").drop("stays").toDF(*docs.columns)
+    """The rows, with all their columns, for which the text function's one field is true.
+
+    Only the texts travel to Python; the rows wait in the JVM for the verdict.
+    """
+
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        apply = make()
+        try:
+            for texts in batches:
+                parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0)
+                yield pa.array([bool(stays) for part in parts for stays in apply(part.column(0).to_pylist())[0]], pa.bool_())
+        finally:
+            apply = texts = parts = None
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+
+    return docs.where(F.arrow_udf(judge, "boolean")(F.col(f"`{text}`").cast("string")))
