@@ -144,8 +144,9 @@ def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str, bes
 
 
 def _region_rows(signed: DataFrame, column: str) -> DataFrame:
-    """One row (s, node, n, reach) per document and pivot.
+    """One row (s, node, n, reach, before) per document and pivot.
 
+    ``before`` is the document's pivot before s, or its node if s is the first.
     ``reach`` is the largest set that can be linked with this one if they share
     none of the pivots before s: 7 * (n - place of s) >= 3 * (both sizes).
     """
@@ -157,20 +158,23 @@ def _region_rows(signed: DataFrame, column: str) -> DataFrame:
             count = np.array([len(p) for p in pivots], dtype=np.int64)
             node, n = (np.repeat(batch.column(i).to_numpy(), count) for i in (0, 1))
             place = np.arange(len(n)) - np.repeat(np.cumsum(count) - count, count)
+            s = np.concatenate(pivots)
+            before = np.where(place > 0, np.roll(s, 1), node)
             if last:
                 place += n // 4 + 1 - np.repeat(count, count)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.concatenate(pivots), node, n, 7 * (n - place) // 3 - n)], ["s", "node", "n", "reach"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (s, node, n, 7 * (n - place) // 3 - n, before)], ["s", "node", "n", "reach", "before"])
 
-    return signed.where(f"length({column}) > 0").select("node", "n", column).mapInArrow(unpack, "s long, node long, n long, reach long")
+    return signed.where(f"length({column}) > 0").select("node", "n", column).mapInArrow(unpack, "s long, node long, n long, reach long, before long")
 
 
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b, 0, 0) of a region's documents that reach each other, from rows sorted by region.
 
+    Documents with the same pivot before this one met in its region already.
     The rows of a region of over ``SMALL_REGION`` documents come back as they are.
     """
 
-    def settle(s: np.ndarray, node: np.ndarray, n: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
+    def settle(s: np.ndarray, node: np.ndarray, n: np.ndarray, reach: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
         start = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])) if len(s) else np.zeros(0, np.int64)
         length = np.diff(np.append(start, len(s)))
         small = np.repeat(length <= SMALL_REGION, length)
@@ -180,7 +184,7 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             if not len(left):
                 break
             x, y = node[left], node[left + k]
-            fits = (x != y) & (n[left] <= reach[left + k]) & (n[left + k] <= reach[left])
+            fits = (x != y) & (before[left] != before[left + k]) & (n[left] <= reach[left + k]) & (n[left + k] <= reach[left])
             a.append(np.minimum(x, y)[fits])
             b.append(np.maximum(x, y)[fits])
         x, y = np.concatenate(a), np.concatenate(b)
@@ -330,7 +334,7 @@ def _group_nodes(docs: DataFrame, text: str, key: str, beside: tuple[str, ...] =
     compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long, reach long"))
     near = judge.possible(compared.where("large_n = 0").select("a", "b").distinct())
     large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"), "reach")
-    large = materialize(large.unionByName(_region_rows(signed, "common")).distinct())
+    large = materialize(large.unionByName(_region_rows(signed, "common").drop("before")).distinct())
 
     ends = large.groupBy("s").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     sets = judge.sets(near.unionByName(large.join(ends, "s").select(F.col("node").alias("a"), F.col("low").alias("b"))))
