@@ -32,11 +32,14 @@ def whole_json(col: Column | str) -> Column:
     """The text as VARIANT if all of it is one JSON value, else null.
 
     ``try_parse_json`` ignores what follows the first value, so the text is
-    parsed as the first of two elements of a list: the second is only found
-    behind it when nothing else stands between.
+    parsed as the first of two elements of a list.  The second is a checksum of
+    the text, which no text can hold by design, and is only found behind it
+    when nothing else stands between.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), _col(col), F.lit(',"end of text"]')))
-    complete = (F.try_variant_get(pair, "$[1]", "string") == "end of text") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    text = _col(col)
+    end = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    complete = (F.try_variant_get(pair, "$[1]", "string") == end) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
 
 

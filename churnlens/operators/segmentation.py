@@ -42,9 +42,14 @@ def cluster(df: DataFrame, k: int = config.SEGMENTS, starts: int = config.KMEANS
     Each run iterates to a fixed point (tolerance 0), so every row ends up
     nearest to the mean of its own segment; the run with the lowest
     within-segment sum of squares among those with k non-empty segments wins.
+    Fewer than k distinct rows make a segment each, and no rows none.
     """
     vec = df.withColumn("_zv", array_to_vector("z"))
     vec = config.materialize(vec)
+    distinct = vec.select("z").distinct().limit(k).count()
+    if distinct < k:
+        own = vec.select("z").distinct().withColumn("segment_id", F.row_number().over(Window.orderBy("z")) - 1)  # fewer than k rows
+        return vec.join(F.broadcast(own), "z").select(*df.columns, "segment_id")
     best = None
     for s in range(starts):
         km = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=0.0, featuresCol="_zv",

@@ -12,6 +12,8 @@ from churnlens.operators import requests as rq
 from churnlens.operators.attribution import factors_text, top_factors, value_array
 from churnlens.operators.cleaning import clean_columns
 from churnlens.operators.features import FeatureModel, align
+from churnlens.operators.prompts import prompt_text
+from churnlens.operators.segmentation import name_rule
 from churnlens.operators.survival import BaselineCurve, HazardModel, baseline_hazard, horizon_columns
 from churnlens.operators.trees import TreeEnsemble
 from churnlens.plans.common import feature_model, features, tree_model
@@ -125,6 +127,22 @@ def format_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     return ex.select("request_id", factors_text(F.col("top_factors")).alias("factors_text"))
 
 
+def render_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """The prompt for a retention plan for every customer with an accepted request, from the latest one.
+
+    The segment of a customer at risk is named after the three features that move this score most.
+    """
+    accepted = rq.apply_defaults(_validated(spark, root)).where(F.col("customer_id").isNotNull())
+    row = F.struct(*[c for c in accepted.columns if c != "customer_id"])
+    latest = accepted.groupBy("customer_id").agg(F.max_by(row, F.struct("received_at", "request_id")).alias("row")).select("customer_id", "row.*")
+    model = tree_model(spark, root)
+    scored = feature_model(spark, root).engineered(clean_columns(latest, untouched=META)).withColumn("p", model.probability())
+    explained = config.materialize(scored.withColumn("factors", top_factors(model.shap_column(), value_array(), with_shap=False)))
+    drivers = F.transform(F.slice("factors", 1, 3), lambda f: f["feature"])
+    segment = F.when(F.col("p") >= config.THRESHOLD, name_rule(F.lower(F.array_join(drivers, " ")), drivers[0]))
+    return explained.select("customer_id", "request_id", prompt_text(explained.columns, F.col("p"), risk_tier(F.col("p")), segment, F.col("factors")).alias("prompt"))
+
+
 def validation_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected requests per UTC day, normalised channel and reason."""
     v = _validated(spark, root).select(
