@@ -137,7 +137,7 @@ def render_prompts(spark: SparkSession, root: str) -> DataFrame:
     latest = accepted.groupBy("customer_id").agg(F.max_by(row, F.struct("received_at", "request_id")).alias("row")).select("customer_id", "row.*")
     model = tree_model(spark, root)
     scored = feature_model(spark, root).engineered(clean_columns(latest, untouched=META)).withColumn("p", model.probability())
-    explained = config.materialize(scored.withColumn("factors", top_factors(model.shap_column(), value_array(), with_shap=False)))
+    explained = config.materialize(scored.withColumn("phi", model.shap_column()).withColumn("factors", top_factors(F.col("phi"), value_array(), with_shap=False)).drop("phi"))
     drivers = F.transform(F.slice("factors", 1, 3), lambda f: f["feature"])
     segment = F.when(F.col("p") >= config.THRESHOLD, name_rule(F.lower(F.array_join(drivers, " ")), drivers[0]))
     return explained.select("customer_id", "request_id", prompt_text(explained.columns, F.col("p"), risk_tier(F.col("p")), segment, F.col("factors")).alias("prompt"))
