@@ -34,6 +34,8 @@ PATTERNS = {
 CREDENTIAL = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+"
 #: Characters before a candidate that count as its context.
 CONTEXT = 24
+#: Elements of an array that are merged at once.
+BLOCK = 64
 ASSIGNED = r"[=:]\s*[\"']?$"
 #: Weak labelers: each votes on a candidate by its text and what stands before it.
 LABELERS = {
@@ -112,20 +114,65 @@ WEAK_KINDS = {
 }
 
 
-def spans(text: Column, pattern: str) -> Column:
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def running(values: Column, kind: str, merge: Callable[[Column, Column], Column]) -> Column:
+    """Every element merged with all before it; ``merge`` is associative and gets null where there is none before.
+
+    Blocks are merged first and then joined, since each append copies its array.
+    """
+    none, last = F.expr(f"CAST(array() AS array<{kind}>)"), lambda done: F.try_element_at(done, F.lit(-1))
+    grow = lambda done, value: F.array_append(done, merge(last(done), value))
+
+    def join(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.expr(f"array(CAST(NULL AS {kind}))"), lambda done, block: grow(done, last(block)))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), lambda block, b: F.transform(block, lambda v: merge(b, v))))
+
+    starts = lambda all_: F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), F.lit(BLOCK))
+    merged = lambda all_: F.transform(starts(all_), lambda i: F.aggregate(F.slice(all_, i + 1, BLOCK), none, grow))
+    return _bound(values, lambda all_: _bound(merged(all_), join))
+
+
+def spans(text: Column, pattern: str, context: bool = False) -> Column:
     """Leftmost matches that don't overlap, as (start, end, hit) in characters.
 
+    ``context`` adds ``before``, the characters before the match.
     ``text`` must not hold the two private-use marks that are put around each match.
     """
     parts = F.split(F.regexp_replace(text, F.lit(f"({pattern})"), F.lit(f"{OPEN}$1{CLOSE}")), f"[{OPEN}{CLOSE}]", -1)
-    empty = "struct(0 AS at, false AS inside, CAST(array() AS array<struct<start:int,end:int,hit:string>>) AS found)"
 
-    def step(done: Column, part: Column) -> Column:
-        end = done["at"] + F.char_length(part)
-        hit = F.struct(done["at"].alias("start"), end.alias("end"), part.alias("hit"))
-        return F.struct(end.alias("at"), (~done["inside"]).alias("inside"), F.when(done["inside"], F.array_append(done["found"], hit)).otherwise(done["found"]).alias("found"))
+    def place(parts: Column) -> Column:
+        ends = running(F.transform(parts, F.char_length), "int", lambda a, b: F.coalesce(a, F.lit(0)) + b)
+        found = F.zip_with(parts, ends, lambda part, end: F.struct((end - F.char_length(part)).alias("start"), end.alias("end"), part.alias("hit")))
+        if context:
+            tails = running(parts, "string", lambda a, b: F.right(F.concat(F.coalesce(a, F.lit("")), b), F.lit(CONTEXT)))
+            found = F.zip_with(found, F.concat(F.array(F.lit("")), tails), lambda s, before: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"), before.alias("before")))
+        return F.filter(found, lambda s, i: (i % 2 == 1) & s["hit"].isNotNull())
 
-    return F.aggregate(parts, F.expr(empty), step, lambda done: done["found"])
+    kind = f"array<struct<start:int,end:int,hit:string{',before:string' * context}>>"
+    return _bound(parts, lambda parts: F.when(F.size(parts) > 1, place(parts)).otherwise(F.expr(f"CAST(array() AS {kind})")))
+
+
+def apart_from(found: Column, taken: Column) -> Column:
+    """The spans in ``found`` that overlap none in ``taken``.
+
+    In one list by start, the spans taken before may not end inside, and the next one may not start inside.
+    """
+    rows = F.array_sort(F.concat(
+        F.transform(taken, lambda b: F.struct(b["start"].alias("start"), F.lit(False).alias("own"), b["end"].alias("end"), F.lit(None).cast("string").alias("hit"), F.lit(None).cast("string").alias("before"))),
+        F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(True).alias("own"), m["end"].alias("end"), m["hit"].alias("hit"), m["before"].alias("before")))))
+
+    def free(rows: Column) -> Column:
+        ended = running(F.transform(rows, lambda r: F.when(~r["own"], r["end"])), "int", F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(rows, lambda r: F.when(~r["own"], r["start"]))), "int", F.least))
+        near = F.zip_with(ended, starts, lambda e, s: F.struct(e.alias("ended"), s.alias("next")))
+        judged = F.zip_with(rows, near, lambda r, n: F.when(r["own"] & (F.coalesce(n["ended"], r["start"]) <= r["start"]) & (F.coalesce(n["next"], r["end"]) >= r["end"]), r))
+        return F.array_compact(judged)
+
+    return F.when(F.size(found) > 0, F.when(F.size(taken) > 0, _bound(rows, free)).otherwise(rows))
 
 
 def _digits(hit: Column) -> Column:
@@ -220,12 +267,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
         return F.when(plain, none).otherwise(F.transform(good, lambda s: F.struct(s["start"].alias("start"), F.lit(order[kind]).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"))))
 
     def maybe(weak: WeakKind) -> Column:
-        return F.when(F.col("t").rlike(weak.texts), F.transform(spans(F.col("t"), weak.pattern), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"),
-            F.substring(F.col("t"), F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"))))
+        return F.when(F.col("t").rlike(weak.texts), spans(F.col("t"), weak.pattern, context=True))
 
     found = rows.select("id", *[of_kind(k).alias(k) for k in PATTERNS], *[maybe(w).alias(name) for name, w in WEAK_KINDS.items()])
-    joined = materialize(found).withColumn("base", F.concat(*[F.col(k) for k in PATTERNS])).withColumn("taken", F.col("base"))
+    stored = materialize(found).withColumn("base", F.concat(*[F.col(k) for k in PATTERNS]))
+    models = {name: train_span_model(stored.select(F.explode(apart_from(F.col(name), F.col("base"))).alias("m")).select("m.hit", "m.before"), weak)
+              for name, weak in WEAK_KINDS.items()}
 
     def real(m: Column, weak: WeakKind, model: SpanModel) -> Column:
         odds = F.lit(model.base)
@@ -235,16 +282,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
             return odds > 0
         return (odds > 0) & (sum(rule(m["hit"], m["before"]).cast("int") for rule in weak.labelers.values()) >= weak.least)
 
-    def apart_from(column: str) -> Callable[[Column], Column]:
-        return lambda m: ~F.exists(column, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-
     def accepted(name: str, weak: WeakKind, model: SpanModel) -> Column:
-        free = F.filter(F.filter(name, lambda m: real(m, weak, model)), apart_from("taken"))
+        free = _bound(F.filter(name, lambda m: real(m, weak, model)), lambda found: apart_from(found, F.col("taken")))
         return F.transform(free, lambda m: F.struct(m["start"].alias("start"), F.lit(order[weak.kind]).alias("rank"), m["end"].alias("end"), F.lit(weak.kind).alias("kind")))
 
+    joined = stored.withColumn("taken", F.col("base"))
     for name, weak in WEAK_KINDS.items():
-        model = train_span_model(joined.select(F.explode(F.filter(name, apart_from("base"))).alias("m")).select("m.hit", "m.before"), weak)
-        joined = joined.withColumn("taken", F.concat("taken", F.coalesce(accepted(name, weak, model), none)))
+        joined = joined.withColumn("taken", F.concat("taken", F.coalesce(accepted(name, weak, models[name]), none)))
 
     return joined.select(
         F.col("id").alias(key), *[F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS], _written(F.col("base")).alias("base_spans"),

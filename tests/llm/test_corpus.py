@@ -243,6 +243,14 @@ def test_personal_data_against_plain_patterns(spark):
     assert rows[5]["spans"] == "credential:9:41,credential:56:74"
 
 
+def test_personal_data_in_a_text_of_very_many_matches(spark):
+    # A made-up server log: each line has an address and a session key.
+    count, line = 20_000, "10.20.30.40 token=ab12cd34ef56gh\n"
+    row = personal.find_personal_data(spark.createDataFrame([(1, line * count)], "doc_id long, text string")).first()
+    assert row["n_ip"] == count
+    assert row["spans"] == ",".join(f"ip:{i}:{i + 11},credential:{i + 18}:{i + 32}" for i in range(0, count * len(line), len(line)))
+
+
 def test_personal_data_without_a_fixed_pattern(spark):
     # Made-up people, numbers, addresses and passwords.
     wanted = {
