@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from churnlens.llm.texts import map_texts
 
 WORD_END = "</w>"
-#: Words whose ids are remembered; the memory is emptied when it is full.
-REMEMBERED = 250_000
+#: Words whose ids are remembered, about 15 MB of them; the memory is emptied when it is full.
+REMEMBERED = 1 << 16
 #: Characters read beyond the lookahead before stable tokens leave the window.
 STEP = 256
 #: Ids that the decoder takes at once.
