@@ -18,12 +18,11 @@ from dataclasses import dataclass, field
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.llm.texts import filter_texts, map_texts
+from churnlens.llm.texts import filter_texts, gather_numbers, map_texts
 from churnlens.llm.wordhash import run_hashes
 
 SEED_WORDS = 2
@@ -120,25 +119,17 @@ def _run_counts(docs: DataFrame, runs: np.ndarray, text: str) -> np.ndarray:
     """How often each run occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(runs)
 
-    def count(texts: list[str | None]) -> list[list[bytes | None]]:
+    def count(parts: Iterator[list[str | None]]) -> Iterator[list[np.ndarray]]:
         total = np.zeros(len(shared.value), dtype=np.int64)
-        for t in texts:
+        for t in (t for texts in parts for t in texts):
             own = run_hashes(words_of(t), SEED_WORDS)
             at = np.searchsorted(shared.value, own)
             at[at == len(total)] = 0
             total += np.bincount(at[shared.value[at] == own], minlength=len(total))
         seen = np.flatnonzero(total)
-        packed = np.stack([seen, total[seen]], axis=1).tobytes() if len(seen) else None
-        return [[packed] + [None] * (len(texts) - 1)]
+        yield [seen, total[seen]]
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                pairs = np.frombuffer(packed, dtype=np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["i", "n"])
-
-    parts = map_texts(docs, lambda: count, T.StructType([T.StructField("packed", T.BinaryType())]), text, ()).where("packed IS NOT NULL")
-    table = parts.mapInArrow(unpack, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).toPandas()
+    table = gather_numbers(docs, count, ("i", "n"), text).groupBy("i").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(len(runs), dtype=np.int64)
     counts[table["i"].to_numpy(dtype=np.int64)] = table["n"].to_numpy(dtype=np.int64)
     return counts

@@ -30,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,7 @@ from pyspark.sql import types as T
 from churnlens.config import materialize
 from churnlens.llm.components import connected_components
 from churnlens.llm.cuckoo import CuckooFilter
-from churnlens.llm.texts import map_texts, slices
+from churnlens.llm.texts import gather_numbers, map_texts, slices
 from churnlens.llm.wordhash import run_hashes
 
 WORDS = 5
@@ -62,7 +63,8 @@ PIECE = 100_000
 #: Node filters up to this many keys are sent to the executors; beyond it all sets are kept.
 MAX_FILTER_KEYS = 20_000_000
 SIGNED = T.StructType([T.StructField("n", T.LongType()), T.StructField("node", T.LongType()), T.StructField("sketch", T.BinaryType()),
-                       T.StructField("rare", T.BinaryType()), T.StructField("common", T.BinaryType())])
+                       T.StructField("common", T.BinaryType())])
+REGION = ("s", "node", "n", "reach", "before")
 SET = T.StructType([T.StructField("node", T.LongType()), T.StructField("shingles", T.BinaryType())])
 
 
@@ -103,68 +105,82 @@ def common_shingles(docs: DataFrame, text: str) -> np.ndarray:
     slice only reports what is dense in it and occurs there more than once.
     """
 
-    def dense(texts: list[str | None]) -> list[list[bytes]]:
-        shingles, count = np.unique(np.concatenate([shingle_set(t) for t in texts]), return_counts=True)
-        often = count >= max(2, COMMON * len(texts))
-        found = np.stack([shingles[often].view(np.int64), count[often]], axis=1).tobytes() if often.any() else b""
-        return [[found] + [b""] * (len(texts) - 1)]
+    def dense(parts: Iterator[list[str | None]]) -> Iterator[list[np.ndarray]]:
+        for texts in parts:
+            shingles, count = np.unique(np.concatenate([shingle_set(t) for t in texts]), return_counts=True)
+            often = count >= max(2, COMMON * len(texts))
+            yield [shingles[often].view(np.int64), count[often]]
 
-    packed = map_texts(docs, lambda: dense, T.StructType([T.StructField("found", T.BinaryType())]), text, (), limit=COUNTED_BYTES).where("length(found) > 0")
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in batch.column(0).to_pylist():
-                pairs = np.frombuffer(found, dtype=np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["s", "c"])
-
-    counted = packed.mapInArrow(unpack, "s long, c long").groupBy("s").agg(F.sum("c").alias("c"))
+    counted = gather_numbers(docs, dense, ("s", "c"), text, COUNTED_BYTES).groupBy("s").agg(F.sum("c").alias("c"))
     table = counted.where(F.col("c") >= COMMON * docs.count()).select("s").toPandas()
     return np.sort(table["s"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def sign_documents(docs: DataFrame, common: np.ndarray, text: str, key: str, beside: tuple[str, ...] = ()) -> DataFrame:
-    """Set size, node, sketch and the pivots whose regions each document belongs to; columns ``beside`` stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def pivots_of(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots in whose regions a set belongs: rare shingles, then common ones."""
+    n = len(own)
+    last = np.searchsorted(common, own)
+    often = np.zeros(n, dtype=bool)
+    inside = last < len(common)
+    often[inside] = common[last[inside]] == own[inside]
+    first = n - -(-3 * n // 4) + 1 if n else 0
+    rare = own[~often][:first]
+    return rare, own[often][: first - len(rare)]
+
+
+def sign_documents(docs: DataFrame, common: Broadcast, text: str, key: str, beside: tuple[str, ...] = ()) -> DataFrame:
+    """Set size, node, sketch and common pivots of each document; columns ``beside`` stay."""
 
     def sign(texts: list[str | None]) -> list[list]:
         rows = []
         for t in texts:
             own = shingle_set(t)
-            n = len(own)
-            last = np.searchsorted(shared.value, own)
-            often = np.zeros(n, dtype=bool)
-            inside = last < len(shared.value)
-            often[inside] = shared.value[last[inside]] == own[inside]
-            first = n - -(-3 * n // 4) + 1 if n else 0
-            rare = own[~often][:first]
-            rows.append((n, node_of(own), sketch_of(own).tobytes(), rare.tobytes(), own[often][: first - len(rare)].tobytes()))
+            rows.append((len(own), node_of(own), sketch_of(own).tobytes(), pivots_of(own, common.value)[1].tobytes()))
         return list(zip(*rows, strict=True))
 
     return map_texts(docs, lambda: sign, SIGNED, text, (key, *beside)).withColumnRenamed(key, "id")
 
 
-def _region_rows(signed: DataFrame, column: str) -> DataFrame:
-    """One row (s, node, n, reach, before) per document and pivot.
+def _region_rows(node: np.ndarray, n: np.ndarray, pivots: list[np.ndarray], last: bool) -> list[np.ndarray]:
+    """One row (s, node, n, reach, before) per document and pivot; ``last`` if these are its last pivots.
 
     ``before`` is the document's pivot before s, or its node if s is the first.
     ``reach`` is the largest set that can be linked with this one if they share
     none of the pivots before s: 7 * (n - place of s) >= 3 * (both sizes).
     """
-    last = column == "common"  # these come after all rare ones
+    count = np.array([len(p) for p in pivots], dtype=np.int64)
+    node, n = np.repeat(node, count), np.repeat(n, count)
+    place = np.arange(len(n)) - np.repeat(np.cumsum(count) - count, count)
+    s = np.concatenate(pivots)
+    before = np.where(place > 0, np.roll(s, 1), node)
+    if last:
+        place += n // 4 + 1 - np.repeat(count, count)
+    return [s, node, n, 7 * (n - place) // 3 - n, before]
+
+
+def _rare_regions(docs: DataFrame, common: Broadcast, text: str) -> DataFrame:
+    """The region rows of all rare pivots, made from the texts: stored, these pivots take more room than the texts."""
+
+    def gather(parts: Iterator[list[str | None]]) -> Iterator[list[np.ndarray]]:
+        for texts in parts:
+            sets = [own for t in texts if len(own := shingle_set(t))]
+            if sets:
+                node, n = np.array([node_of(own) for own in sets]), np.array([len(own) for own in sets])
+                yield _region_rows(node, n, [pivots_of(own, common.value)[0].view(np.int64) for own in sets], False)
+
+    return gather_numbers(docs, gather, REGION, text)
+
+
+def _common_regions(signed: DataFrame) -> DataFrame:
+    """The region rows of all common pivots, which come after the rare ones."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 2, PIVOT_BYTES)):
             pivots = [np.frombuffer(x, dtype=np.int64) for x in batch.column(2).to_pylist()]
-            count = np.array([len(p) for p in pivots], dtype=np.int64)
-            node, n = (np.repeat(batch.column(i).to_numpy(), count) for i in (0, 1))
-            place = np.arange(len(n)) - np.repeat(np.cumsum(count) - count, count)
-            s = np.concatenate(pivots)
-            before = np.where(place > 0, np.roll(s, 1), node)
-            if last:
-                place += n // 4 + 1 - np.repeat(count, count)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (s, node, n, 7 * (n - place) // 3 - n, before)], ["s", "node", "n", "reach", "before"])
+            rows = _region_rows(batch.column(0).to_numpy(), batch.column(1).to_numpy(), pivots, True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], list(REGION))
 
-    return signed.where(f"length({column}) > 0").select("node", "n", column).mapInArrow(unpack, "s long, node long, n long, reach long, before long")
+    return signed.where("length(common) > 0").select("node", "n", "common").mapInArrow(unpack, ", ".join(f"{c} long" for c in REGION))
 
 
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,19 +338,17 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 def _group_nodes(docs: DataFrame, text: str, key: str, beside: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The signed rows, and every node with its least key and the label of its group."""
-    common = common_shingles(docs, text)
-    signing = sign_documents(docs, common, text, key, beside)
-    signed = materialize(signing.drop("rare"))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
+    signed = materialize(sign_documents(docs, common, text, key, beside))
     nodes = materialize(signed.where("node IS NOT NULL").groupBy("node").agg(
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(F.struct(F.col("id").isNotNull().alias("known"), "id")).alias("least")))
     judge = _Judge(docs, text, nodes)
 
-    # Signed once more: cheaper than to store the rare pivots, which take more room than the texts.
-    regions = _region_rows(signing, "rare").repartition("s").sortWithinPartitions("s")
+    regions = _rare_regions(docs, common, text).repartition("s").sortWithinPartitions("s")
     compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long, reach long"))
     near = judge.possible(compared.where("large_n = 0").select("a", "b").distinct())
     large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"), "reach")
-    large = materialize(large.unionByName(_region_rows(signed, "common").drop("before")).distinct())
+    large = materialize(large.unionByName(_common_regions(signed).drop("before")).distinct())
 
     ends = large.groupBy("s").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     sets = judge.sets(near.unionByName(large.join(ends, "s").select(F.col("node").alias("a"), F.col("low").alias("b"))))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text handed to a text function at once; a longer text comes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 TextFunction = Callable[[list[str | None]], Sequence]
 
@@ -57,14 +57,44 @@ def map_texts(
                     columns = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(new, types, strict=True)]
                     yield pa.RecordBatch.from_arrays([*part.columns[:last], *columns], names=schema.names)
         finally:
-            # Spark keeps the worker for other tasks; several of them idle beside the busy ones.
             apply = batch = part = new = columns = None
-            gc.collect()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return source.mapInArrow(run, schema)
 
 
+def gather_numbers(
+    docs: DataFrame,
+    gather: Callable[[Iterator[list[str | None]]], Iterator[Sequence[np.ndarray]]],
+    names: Sequence[str],
+    text: str = "text",
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """Rows of long columns ``names``, any number of them, that ``gather`` makes of a task's texts.
+
+    It takes the texts in lists of about ``limit`` bytes and yields one array
+    per column.  One pass through Python does what a text function followed by
+    unpacking would do with two workers for each core.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            texts = (part.column(0).to_pylist() for batch in batches for part in slices(batch, 0, limit))
+            for columns in gather(texts):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(names))
+        finally:
+            texts = columns = None
+            release_memory()
+
+    return docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(run, ", ".join(f"{c} long" for c in names))
+
+
+def release_memory() -> None:
+    """Give back what a task needed: Spark keeps its worker for other tasks, and several idle beside the busy ones."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_type(kind: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -85,7 +115,6 @@ def filter_texts(docs: DataFrame, make: Callable[[], TextFunction], text: str =
                 yield pa.array([bool(stays) for part in parts for stays in apply(part.column(0).to_pylist())[0]], pa.bool_())
         finally:
             apply = texts = parts = None
-            gc.collect()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return docs.where(F.arrow_udf(judge, "boolean")(F.col(f"`{text}`").cast("string")))
