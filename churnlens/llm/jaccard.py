@@ -9,10 +9,10 @@ The join works in the metric space of the Jaccard distance.
   replicated to just these regions and no link is lost.  In the region of the
   first pivot that two sets share, all pivots before it are known to differ;
   this bounds the size of a partner (``reach``).
-* A small region compares its documents with each other.  Sizes, and sums over
-  classes of shingles, bound the distance from below by the triangle
-  inequality and spare most comparisons.
-* A large region first measures the distance of every document to one pivot
+* Where few documents of a region reach each other, these pairs are compared.
+  Sizes, and sums over classes of shingles, bound the distance from below by
+  the triangle inequality and spare most comparisons.
+* Any other region first measures the distance of every document to one pivot
   document.  What it links to the pivot is one group already.  After
   ``PIVOT_ROUNDS`` pivots, or once one group is left, documents of different
   groups are compared if their distances to each pivot differ by no more than
@@ -52,7 +52,7 @@ COMMON = 0.0001
 COUNTED_BYTES = 12 << 20
 #: Bytes of pivots that are turned into rows at once.
 PIVOT_BYTES = 1 << 20
-#: Documents of a region that are compared with each other at once.
+#: In regions of up to so many documents, those that reach no other one are left out.
 SMALL_REGION = 64
 #: Pivot documents tried in a large region before its remaining groups are compared.
 PIVOT_ROUNDS = 1
@@ -184,28 +184,38 @@ def _common_regions(signed: DataFrame) -> DataFrame:
 
 
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b, 0, 0) of a region's documents that reach each other, from rows sorted by region.
+    """What is left to compare in each region, from rows sorted by region and node.
 
-    Documents with the same pivot before this one met in its region already.
-    The rows of a region of over ``SMALL_REGION`` documents come back as they are.
+    Equal sets count once, and documents with the same pivot before this one
+    met in its region already.  A region gives the pairs (a, b, 0, 0) of its
+    documents that reach each other or, where these are more than the
+    documents in them, the documents' rows: never more than it has documents.
     """
 
     def settle(s: np.ndarray, node: np.ndarray, n: np.ndarray, reach: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-        start = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])) if len(s) else np.zeros(0, np.int64)
-        length = np.diff(np.append(start, len(s)))
-        small = np.repeat(length <= SMALL_REGION, length)
+        fresh = np.diff(s, prepend=0).astype(bool) | np.diff(node, prepend=0).astype(bool)
+        fresh[:1] = True
+        s, node, n, reach, before = (c[fresh] for c in (s, node, n, reach, before))
+        region = np.cumsum(np.diff(s, prepend=s[:1]).astype(bool))
+        length = np.bincount(region)
+        kept = (length > SMALL_REGION)[region]
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for k in range(1, SMALL_REGION):
-            left = np.flatnonzero((s[k:] == s[:-k]) & small[k:]) if len(s) > k else ()
+            left = np.flatnonzero((region[k:] == region[:-k]) & ~kept[k:]) if len(s) > k else ()
             if not len(left):
                 break
-            x, y = node[left], node[left + k]
-            fits = (x != y) & (before[left] != before[left + k]) & (n[left] <= reach[left + k]) & (n[left + k] <= reach[left])
-            a.append(np.minimum(x, y)[fits])
-            b.append(np.maximum(x, y)[fits])
+            right = left + k
+            fits = (before[left] != before[right]) & (n[left] <= reach[right]) & (n[right] <= reach[left])
+            a.append(left[fits])
+            b.append(right[fits])
         x, y = np.concatenate(a), np.concatenate(b)
+        partnered = np.zeros(len(s), dtype=bool)
+        partnered[x] = partnered[y] = True
+        many = np.bincount(region[x], minlength=len(length)) > np.bincount(region[partnered], minlength=len(length))
+        few = ~many[region[x]]
+        x, y, kept = x[few], y[few], kept | partnered & many[region]
         none = np.zeros(len(x), np.int64)
-        columns = [np.concatenate([pair, row[~small]]) for pair, row in zip((x, y, none, none), (s, node, n, reach), strict=True)]
+        columns = [np.concatenate([pair, row[kept]]) for pair, row in zip((node[x], node[y], none, none), (s, node, n, reach), strict=True)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "large_n", "reach"])
 
     held: list[list[np.ndarray]] = []
@@ -344,7 +354,7 @@ def _group_nodes(docs: DataFrame, text: str, key: str, beside: tuple[str, ...] =
         F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.min(F.struct(F.col("id").isNotNull().alias("known"), "id")).alias("least")))
     judge = _Judge(docs, text, nodes)
 
-    regions = _rare_regions(docs, common, text).repartition("s").sortWithinPartitions("s")
+    regions = _rare_regions(docs, common, text).repartition("s").sortWithinPartitions("s", "node")
     compared = materialize(regions.mapInArrow(_compare_regions, "a long, b long, large_n long, reach long"))
     near = judge.possible(compared.where("large_n = 0").select("a", "b").distinct())
     large = compared.where("large_n > 0").select(F.col("a").alias("s"), F.col("b").alias("node"), F.col("large_n").alias("n"), "reach")
