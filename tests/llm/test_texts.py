@@ -4,8 +4,10 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -139,3 +141,30 @@ def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
         name, score = language.predict(model, [text])
         assert name[0] == together[0][i] and score[0] == pytest.approx(together[1][i])
     assert together[0][1] == together[0][3] == "und"
+
+
+def test_regions_lose_no_pair_and_give_no_more_rows_than_documents():
+    draw = np.random.default_rng(5)
+    sizes = [1, 2, 3, 9, 40, 4 * jaccard.SMALL_REGION]
+    s = np.repeat(np.arange(len(sizes)), sizes)
+    node = draw.integers(0, 200, len(s))
+    before = draw.integers(0, 4, (len(sizes), 200))[s, node]
+    n = 50 + node
+    reach = n + draw.integers(-20, 20, 200)[node]
+    order = np.lexsort((node, s))
+    rows = [c[order] for c in (s, node, n, reach, before)]
+    _, first = np.unique(np.stack(rows[:2]), axis=1, return_index=True)
+    table = pa.RecordBatch.from_arrays([pa.array(c) for c in rows], ["s", "node", "n", "reach", "before"])
+    out = pa.Table.from_batches(list(jaccard._compare_regions(iter([table.slice(i, 7) for i in range(0, len(s), 7)])))).to_pylist()
+    pairs = {(r["a"], r["b"]) for r in out if not r["large_n"]}
+    whole = {(r["a"], r["b"]) for r in out if r["large_n"]}
+    assert len(out) <= len(first)
+    documents = [tuple(int(c[i]) for c in rows) for i in first]
+    for x, y in combinations(documents, 2):
+        if x[0] == y[0] and x[4] != y[4] and x[2] <= y[3] and y[2] <= x[3]:
+            assert (x[1], y[1]) in pairs or {(x[0], x[1]), (y[0], y[1])} <= whole
+
+
+def test_regions_without_rows():
+    empty = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 5, ["s", "node", "n", "reach", "before"])
+    assert sum(b.num_rows for b in jaccard._compare_regions(iter([empty]))) == 0
