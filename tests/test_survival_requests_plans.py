@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import requests as rq
 from churnlens.operators import retention as rt
 from churnlens.operators.survival import HazardModel, baseline_hazard, kaplan_meier, median_survival
+from churnlens.plans.requests import error_summary
 from churnlens.schema import PLAN_REPLIES, SCORE_REQUESTS
 
 
@@ -65,6 +66,17 @@ def test_validation_reasons(spark):
     assert out[11].reasons == ["range:SeniorCitizen", "type:tenure"]
 
 
+def test_error_summary_parses_each_body_once(spark):
+    # Made-up request bodies for the test, including malformed ones.
+    bodies = [json.dumps(GOOD), json.dumps({**GOOD, "tenure": -1, "Partner": 3}), json.dumps({**GOOD, "tenure": -2}), "{", json.dumps(GOOD)]
+    channels = F.element_at(F.array(*[F.lit(c) for c in ("web", " Web", "web", None, "app")]), (F.col("request_id") + 1).cast("int"))
+    validated = rq.validate_records(_requests(spark, bodies).withColumn("channel", channels).withColumn("received_at", F.lit("2024-01-01").cast("timestamp")))
+    summary = error_summary(validated)
+    assert {tuple(r)[1:] for r in summary.collect()} == {("web", "range:tenure", 2, 3), ("web", "type:Partner", 1, 3), (None, "not_json", 1, 1)}
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    assert 0 < parses(summary) <= parses(validated)
+
+
 def test_defaults_and_typed_fields(spark):
     bodies = [json.dumps({**GOOD, "gender": " female", "SeniorCitizen": 1})]
     rec = rq.apply_defaults(rq.validate_records(_requests(spark, bodies))).first()
