@@ -49,3 +49,10 @@ def test_words_of_odd_texts(spark, odd_rows, no_rows):
     texts = spark.createDataFrame([(1, "ÀÉ×÷ÿ Don't x1y_ĀB")], "doc_id long, text string")
     assert [r["word"] for r in spelling.word_runs(texts).collect()] == ["ÀÉ×÷ÿ", "don", "t", "x", "y", "b"]
     assert spelling.spelling_variants(spelling.word_runs(no_rows)).collect() == []
+
+
+def test_pieces_of_words_are_not_sent_to_every_executor(spark):
+    words = spark.createDataFrame([("letter", 9), ("lettr", 3)], "word string, n long")
+    near = spelling.near_words(words)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in near.collect()} == {("letter", "lettr", 3), ("lettr", "letter", 9)}
