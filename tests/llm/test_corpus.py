@@ -1,6 +1,7 @@
 """Operators on whole tables against brute force, and learnt models on held-out rows."""
 
 import hashlib
+import random
 import re
 import string
 import zlib
@@ -277,3 +278,20 @@ def test_pipeline_keeps_columns_and_catches_copies(spark, small):
     stage = dict(corpus_pipeline.STAGES)["lines"](spark, docs, small)
     assert stage.columns == docs.columns and stage.count() == docs.count()
     assert stage.where("n_chars <> char_length(text)").count() == docs.where("n_chars <> char_length(text)").count()
+
+
+def test_sets_are_only_compared_where_sketches_allow_a_link(spark, monkeypatch):
+    draw = random.Random(7)
+    lines = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(10)) for _ in range(60)]
+    texts = [" ".join(draw.sample(lines, 30)) for _ in range(40)]  # any two share about a third of their shingles
+    built, sets = [], jaccard._Judge.sets
+
+    def counted(self, pairs):
+        made = sets(self, pairs)
+        built.append(made.count())
+        return made
+
+    monkeypatch.setattr(jaccard._Judge, "sets", counted)
+    found = jaccard.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found) and len(found) == 40
+    assert sum(built) == 0
