@@ -3,6 +3,7 @@ import math
 
 import numpy as np
 
+from churnlens.operators import trees
 from churnlens.operators.trees import TreeEnsemble
 from churnlens.schema import TREE_NODES
 
@@ -94,3 +95,13 @@ def test_model_size_is_checked(spark):
 
     with pytest.raises(ValueError):
         TreeEnsemble.from_dataframe(spark.createDataFrame(NODES, TREE_NODES), features=FEATS, max_nodes=5)
+
+
+def test_attribution_of_a_leaf_works_on_combinations_not_rows(monkeypatch):
+    leaf = trees.Leaf(1.5, [0, 2], [[(0.5, True, True)], [(0.5, False, False)]], [0.4, 0.25])
+    run, sizes, prod = trees.shap_kernel([leaf], 3), [], np.prod
+    x = np.array([[i & 1, 7, np.nan if i % 5 == 0 else i >> 1 & 1] for i in range(1000)], dtype=float)
+    one_by_one = np.concatenate([run(x[i : i + 1]) for i in range(20)])
+    monkeypatch.setattr(np, "prod", lambda a, **kw: sizes.append(a.size) or prod(a, **kw))
+    assert np.array_equal(run(x)[:20], one_by_one)
+    assert max(sizes) <= 4
