@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import requests as rq
 from churnlens.operators import retention as rt
+from churnlens.operators.features import FeatureModel
 from churnlens.operators.survival import HazardModel, baseline_hazard, kaplan_meier, median_survival
-from churnlens.plans.requests import error_summary
+from churnlens.plans.requests import error_summary, request_features
 from churnlens.schema import PLAN_REPLIES, SCORE_REQUESTS
 
 
@@ -85,6 +86,14 @@ def test_defaults_and_typed_fields(spark):
     assert rec.PhoneService == "Yes" and rec.PaperlessBilling == "Yes" and rec.Partner == "No"
 
 
+def test_features_read_request_fields_without_repeating_their_expressions(spark):
+    accepted = rq.apply_defaults(rq.validate_records(_requests(spark, [json.dumps(GOOD)])))
+    plan = request_features(accepted, FeatureModel(30.0, 90.0))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate inline")]
+    assert "variant_get" not in above and "schema_of_variant" not in above
+    assert "$.tenure" not in plan  # all fields are taken out of the body in one walk
+
+
 def test_parse_replies_and_rule_plans(spark):
     plan = {"segment": "s", "urgency": "high", "summary": "x",
             "actions": [{"type": "discount", "title": "t", "message": "m", "offer": "o", "expected_impact": "high"}]}
