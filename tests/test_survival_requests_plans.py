@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import requests as rq
 from churnlens.operators import retention as rt
+from churnlens.operators.attribution import factors_text, top_factors
 from churnlens.operators.features import FeatureModel
 from churnlens.operators.survival import HazardModel, baseline_hazard, kaplan_meier, median_survival
 from churnlens.plans.requests import error_summary, request_features
@@ -94,6 +95,16 @@ def test_features_read_request_fields_without_repeating_their_expressions(spark)
     assert "$.tenure" not in plan  # all fields are taken out of the body in one walk
 
 
+def test_top_factors_have_no_interpreted_functions(spark):
+    phi, values = F.array(*[F.rand(i) for i in range(3)]), F.array(*[F.lit(float(i)) for i in range(3)])
+    factors = top_factors(phi, values, k=2, features=["a", "b", "c"])
+    plan = spark.range(1).select(factors_text(factors))._jdf.queryExecution().analyzed().toString()
+    assert "lambda" not in plan
+    ties = top_factors(F.array(F.lit(0.5), F.lit(-0.75), F.lit(0.50001)), values, k=5, features=["a", "b", "c"])
+    text = spark.range(1).select(factors_text(ties)).first()[0]
+    assert text == "- b: decreases churn risk (magnitude: 0.75)\n- a: increases churn risk (magnitude: 0.5)\n- c: increases churn risk (magnitude: 0.5)"
+
+
 def test_parse_replies_and_rule_plans(spark):
     plan = {"segment": "s", "urgency": "high", "summary": "x",
             "actions": [{"type": "discount", "title": "t", "message": "m", "offer": "o", "expected_impact": "high"}]}
