@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from churnlens.config import materialize, materialize_result
 from churnlens.llm import bpe, decontamination, jaccard, language, repetition, toxicity, wordpiece
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -168,3 +169,32 @@ def test_regions_lose_no_pair_and_give_no_more_rows_than_documents():
 def test_regions_without_rows():
     empty = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 5, ["s", "node", "n", "reach", "before"])
     assert sum(b.num_rows for b in jaccard._compare_regions(iter([empty]))) == 0
+
+
+def test_only_shared_pivots_are_shuffled(spark):
+    draw = random.Random(5)
+    # Made-up texts: random words, and some that two texts share.
+    texts = [" ".join(str(draw.random()) for _ in range(60)) for _ in range(300)]
+    texts += [t + " and more" for t in texts[:20]] + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    common = spark.sparkContext.broadcast(np.zeros(0, np.uint64))
+    pivots = [set(jaccard.pivots_of(jaccard.shingle_set(t), common.value)[0].view(np.int64).tolist()) for t in texts]
+    shared = {s for a, b in zip(pivots[:20], pivots[300:320], strict=True) for s in a & b}
+    rows = [r["s"] for r in jaccard._rare_regions(docs, common, "text").collect()]
+    assert shared and all(rows.count(s) == 2 for s in shared)
+    assert len(rows) < 2 * len(shared) + 0.2 * sum(map(len, pivots))
+
+
+def test_intermediate_tables_go_once_the_result_is_written(spark):
+    files = lambda df: [f.removeprefix("file:") for f in df.inputFiles()]
+    written = []
+
+    def make():
+        first = materialize(spark.range(5))
+        second = materialize_result(spark, lambda: materialize(first.where("id > 1")))
+        written.extend(files(first) + files(second))
+        return second.where("id > 2")
+
+    result = materialize_result(spark, make)
+    assert sorted(r["id"] for r in result.collect()) == [3, 4]
+    assert written and not any(map(os.path.exists, written)) and all(map(os.path.exists, files(result)))
