@@ -1,6 +1,7 @@
 """Scoring a stream of requests."""
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -30,3 +31,15 @@ def test_each_request_of_a_batch_is_validated_once(spark, tmp_path, monkeypatch)
     assert [(r.request_id, r.churn_score, r.body) for r in out] == [(0, 0.5, good), (1, None, "{}"), (2, None, "x")]
     assert out[0].reasons == [] and out[1].reasons and out[2].reasons == ["not_json"]
     assert seen.value == 3
+
+
+def test_a_batch_is_written_once(spark, tmp_path):
+    at = datetime.datetime(2024, 1, 1)
+    # A request made up for this test.
+    spark.createDataFrame([(1, "c", "web", at, at, "{}")], "request_id long, customer_id string, channel string, sent_at timestamp, received_at timestamp, body string").select(
+        *SCORE_REQUESTS.names).write.parquet(f"{tmp_path}/in")
+    tables = lambda: set(os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")))
+    before = tables()
+    model = TreeEnsemble({0: {0: Node(0, None, None, None, None, None, 0.0, 1.0)}})
+    assert judged_requests(spark, f"{tmp_path}/in", model, FeatureModel(30.0, 90.0), f"{tmp_path}/out", f"{tmp_path}/progress").count() == 1
+    assert tables() == before
