@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from churnlens.config import compilable
 from churnlens.operators import requests as rq
 from churnlens.operators.features import FeatureModel
 from churnlens.operators.trees import Node, TreeEnsemble
@@ -43,3 +44,11 @@ def test_a_batch_is_written_once(spark, tmp_path):
     model = TreeEnsemble({0: {0: Node(0, None, None, None, None, None, 0.0, 1.0)}})
     assert judged_requests(spark, f"{tmp_path}/in", model, FeatureModel(30.0, 90.0), f"{tmp_path}/out", f"{tmp_path}/progress").count() == 1
     assert tables() == before
+
+
+def test_long_generated_methods_are_avoided_while_writing(spark):
+    limit = lambda: int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    before = limit()
+    with compilable(spark), compilable(spark):
+        assert limit() <= 8000
+    assert limit() == before > 8000
